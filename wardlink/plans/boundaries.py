@@ -77,7 +77,8 @@ def clean_wards(
 def ward_hierarchy(wards: DataFrame, districts: DataFrame) -> DataFrame:
     """Each cleaned ward with its district and province attributes (inner join on dist_id)."""
     attrs = districts.select(*DISTRICT_ATTRS)
-    return wards.join(attrs, "dist_id", "inner").select(*WARD_ATTRS, "geometry")
+    extra = [c for c in ("geometry", "area_sqm") if c in wards.columns]
+    return wards.join(attrs, "dist_id", "inner").select(*WARD_ATTRS, *extra)
 
 
 def clean_city_districts(city_districts: DataFrame) -> DataFrame:
@@ -160,7 +161,7 @@ def measured_ward_boundaries(base_wards: DataFrame, base_districts: DataFrame, c
     """Ward boundaries' attributes and area in m², without geometry (measured before any join)."""
     districts = clean_districts(base_districts).drop("geometry")
     wards = _with_area(clean_wards(base_wards))
-    hierarchy = wards.join(districts.select(*DISTRICT_ATTRS), "dist_id", "inner").select(*WARD_ATTRS, "area_sqm")
+    hierarchy = ward_hierarchy(wards, districts)
     return patch_region(
         hierarchy, _with_area(clean_city_wards(city_wards)), ["dist_en", "ward_en"], WARD_ATTRS, ["area_sqm"]
     )
