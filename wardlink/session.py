@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,15 +31,21 @@ def build_session(master: str | None = None, app_name: str = "wardlink", conf: d
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for lineage cuts and staging: `spark.checkpoint.dir`.
+    """The cluster's shared folder for lineage cuts, staging and resumable outputs.
 
-    Raises when the session names none; a job must not fall back to a
-    machine-local folder, which other executors cannot see.
+    Read from `spark.checkpoint.dir` (or the context's checkpoint folder). A
+    session with a local master and no such setting gets a fresh folder of its
+    own; on a cluster a missing setting is an error, because a machine-local
+    folder is not visible to other executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for this job")
-    return path.rstrip("/")
+    if path:
+        return path.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="wardlink-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for this job")
 
 
 def new_scratch_path(spark: SparkSession, name: str) -> str:
