@@ -270,12 +270,12 @@ def bbox(geom: ColumnOrName) -> Column:
     )
 
 
-def _ring_moments(ring: Column) -> Column:
-    """Struct(a, mx, my): signed area and first moments of one ring about the origin."""
+def _ring_sums(ring: Column) -> Column:
+    """Struct(c, cx, cy, x0, y0): shoelace sums of one ring relative to its first vertex (x0, y0)."""
     x0 = F.get(ring, 0)["x"]
     y0 = F.get(ring, 0)["y"]
     nxt = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
-    zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+    zero = F.struct(F.lit(0.0).alias("c"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
 
     def edge(a: Column, b: Column) -> Column:
         ax, ay = a["x"] - x0, a["y"] - y0
@@ -287,15 +287,10 @@ def _ring_moments(ring: Column) -> Column:
         F.zip_with(ring, nxt, edge),
         zero,
         lambda acc, e: F.struct(
-            (acc["a"] + e["c"]).alias("a"), (acc["mx"] + e["cx"]).alias("mx"), (acc["my"] + e["cy"]).alias("my")
+            (acc["c"] + e["c"]).alias("c"), (acc["cx"] + e["cx"]).alias("cx"), (acc["cy"] + e["cy"]).alias("cy")
         ),
     )
-    area = sums["a"] / F.lit(2.0)
-    return F.struct(
-        area.alias("a"),
-        (sums["mx"] / F.lit(6.0) + x0 * area).alias("mx"),
-        (sums["my"] / F.lit(6.0) + y0 * area).alias("my"),
-    )
+    return F.struct(sums.alias("s"), x0.alias("x0"), y0.alias("y0"))
 
 
 def centroid(geom: ColumnOrName) -> Column:
@@ -303,27 +298,31 @@ def centroid(geom: ColumnOrName) -> Column:
 
     Shells add their area and holes remove theirs whatever the winding; parts
     weigh by area. Null geometry, no polygons or zero net area give nulls.
+    Each ring's sums are materialised once (one higher-order stage per step)
+    and then weighted, so no sum is evaluated twice.
     """
     g = _col(geom)
     zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
 
-    def ring_weighted(ring: Column, i: Column) -> Column:
-        m = _ring_moments(ring)
-        sign = F.when(m["a"] < 0, F.lit(-1.0)).otherwise(F.lit(1.0)) * F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        return F.struct((m["a"] * sign).alias("a"), (m["mx"] * sign).alias("mx"), (m["my"] * sign).alias("my"))
+    def weighted(m: Column, i: Column) -> Column:
+        area = m["s"]["c"] / F.lit(2.0)
+        sign = F.when(area < 0, F.lit(-1.0)).otherwise(F.lit(1.0)) * F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
+        mx = m["s"]["cx"] / F.lit(6.0) + m["x0"] * area
+        my = m["s"]["cy"] / F.lit(6.0) + m["y0"] * area
+        return F.struct((area * sign).alias("a"), (mx * sign).alias("mx"), (my * sign).alias("my"))
 
     def add(acc: Column, m: Column) -> Column:
         return F.struct(
             (acc["a"] + m["a"]).alias("a"), (acc["mx"] + m["mx"]).alias("mx"), (acc["my"] + m["my"]).alias("my")
         )
 
-    rings = F.flatten(F.transform(g["polygons"], lambda poly: F.transform(poly, ring_weighted)))
-    tot = F.aggregate(rings, zero, add)
-    ok = tot["a"] != F.lit(0.0)
-    return F.struct(
-        F.when(ok, tot["mx"] / tot["a"]).alias("x"),
-        F.when(ok, tot["my"] / tot["a"]).alias("y"),
-    )
+    sums = F.transform(g["polygons"], lambda poly: F.transform(poly, _ring_sums))
+    parts = F.flatten(F.transform(sums, lambda rings: F.transform(rings, weighted)))
+    tot = F.aggregate(parts, zero, add)
+    return F.transform(F.array(tot), lambda t: F.struct(
+        F.when(t["a"] != F.lit(0.0), t["mx"] / t["a"]).alias("x"),
+        F.when(t["a"] != F.lit(0.0), t["my"] / t["a"]).alias("y"),
+    ))[0]
 
 
 def _finite(v: Column) -> Column:

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -156,7 +157,7 @@ def link_first_non_null(
     tier (a tier without matches giving a null row) yields id = the first
     non-null id in tier order and area = the first non-null area in tier
     order, taken separately. This returns the distinct (id, area) outcomes
-    per census row, without enumerating the combinations:
+    per census row without enumerating the combinations:
 
     * a best-tier candidate with an area gives (its id, its area);
     * a best-tier candidate without an area takes an area from a later tier
@@ -164,15 +165,20 @@ def link_first_non_null(
       (it is empty or has one), and a null area when all later tiers can;
     * a census row with no candidate gives one row with null id and area.
 
+    One join and one window over the census row: each candidate pair emits
+    its outcomes as an array that is exploded, so the join is not repeated.
     Output: census columns plus `id_col` and `area_col`; rows may repeat and
     callers take distinct rows over the columns they publish.
     """
     n = len(tiers.levels)
     pairs = candidate_pairs(census, boundary, tiers, id_col, area_col)
     w = Window.partitionBy(*row_key)
-    area_null = F.col(area_col).isNull()
+    area = F.col(area_col)
+    area_null = area.isNull()
+    best = F.col("_best")
+
     stats = [F.min("_tier").over(w).alias("_best")]
-    for t in range(1, n + 1):
+    for t in range(2, n + 1):
         flag = F.col(f"_tier{t}")
         stats.append(F.sum(F.when(flag, 1).otherwise(0)).over(w).alias(f"_cnt{t}"))
         stats.append(F.sum(F.when(flag & area_null, 1).otherwise(0)).over(w).alias(f"_nul{t}"))
@@ -182,36 +188,32 @@ def link_first_non_null(
         return (F.col(f"_cnt{u}") == 0) | (F.col(f"_nul{u}") > 0)
 
     def reach(t: int) -> Column:
-        """Tier t's area is reachable from a null-area best candidate (t may be n + 1: none)."""
-        cond = F.col("_best") < F.lit(t)
+        """A later tier t (t = n + 1: no tier) is reachable from a null-area best candidate."""
+        cond = best < F.lit(t)
         for u in range(2, t):
-            cond = cond & ((F.lit(u) <= F.col("_best")) | passable(u))
+            cond = cond & ((F.lit(u) <= best) | passable(u))
         return cond
 
-    best_row = F.col("_tier") == F.col("_best")
-    census_cols = list(census.columns)
-
-    with_area = p.filter(best_row & ~area_null).select(*census_cols, id_col, area_col)
-    null_best = p.filter(best_row & area_null)
     later = None
     for t in range(2, n + 1):
         cond = F.col(f"_tier{t}") & reach(t)
         later = cond if later is None else later | cond
-    later_areas = (
-        p.filter(~area_null & later)
-        .select(*[F.col(k).alias(f"_k_{k}") for k in row_key], F.col(area_col).alias("_later_area"))
-        .distinct()
-    )
-    join_cond = None
-    for k in row_key:
-        eq = null_best[k] == later_areas[f"_k_{k}"]
-        join_cond = eq if join_cond is None else join_cond & eq
-    borrowed = null_best.join(later_areas, join_cond, "inner").select(
-        *[null_best[c] for c in census_cols], null_best[id_col], F.col("_later_area").alias(area_col)
+    # Areas a null-area best candidate of this census row can take (bounded by its candidates).
+    p = p.withColumn("_later_areas", F.collect_set(F.when(~area_null & later, area)).over(w))
+
+    outcome = T.StructType([T.StructField("id", T.StringType()), T.StructField("area", T.DoubleType())])
+    one = lambda i, a: F.array(F.struct(i.cast("string").alias("id"), a.cast("double").alias("area")))
+    borrowed = F.transform(F.col("_later_areas"), lambda a: F.struct(F.col(id_col).cast("string").alias("id"), a.alias("area")))
+    with_null = F.when(reach(n + 1), F.concat(borrowed, one(F.col(id_col), F.lit(None)))).otherwise(borrowed)
+    is_best = F.col("_tier") == best
+    outcomes = (
+        F.when(best.isNull(), one(F.lit(None), F.lit(None)))
+        .when(is_best & ~area_null, one(F.col(id_col), area))
+        .when(is_best & area_null, with_null)
+        .otherwise(F.array().cast(T.ArrayType(outcome)))
     )
-    no_area = null_best.filter(reach(n + 1)).select(*census_cols, id_col, area_col)
-    unmatched = p.filter(F.col("_best").isNull()).select(*census_cols, id_col, area_col)
-    return with_area.unionByName(borrowed).unionByName(no_area).unionByName(unmatched)
+    exploded = p.select(*census.columns, F.explode(outcomes).alias("_o"))
+    return exploded.select(*census.columns, F.col("_o.id").alias(id_col), F.col("_o.area").alias(area_col))
 
 
 def density(count: str | Column, area: str | Column) -> Column:

@@ -132,10 +132,34 @@ def district_boundaries(base_districts: DataFrame, city_districts: DataFrame) ->
     )
 
 
+def _patched_wards(
+    base_wards: DataFrame, base_districts: DataFrame, city_wards: DataFrame, value: str, region: str = rules.PATCH_REGION
+) -> DataFrame:
+    """Ward hierarchy with the region's wards replaced; `value` is "geometry" or "area_sqm".
+
+    The region test is on the district's province, so the small district
+    table is split first and every ward goes through exactly one branch: the
+    others keep (and, for areas, measure) their own polygon, the region's take
+    the replacement records'. No ward polygon is measured twice.
+    """
+    districts = clean_districts(base_districts).drop("geometry")
+    in_region, rest = split_region(districts, region)
+    wards = clean_wards(base_wards)
+    kept = ward_hierarchy(wards, rest)
+    if value == "area_sqm":
+        kept = _with_area(kept)
+    region_wards = ward_hierarchy(wards.drop("geometry"), in_region)
+    records = clean_city_wards(city_wards)
+    if value == "area_sqm":
+        records = _with_area(records)
+    keys = ["dist_en", "ward_en"]
+    patched = region_wards.join(records.select(*keys, value), keys, "inner")
+    return kept.select(*WARD_ATTRS, value).unionByName(patched.select(*WARD_ATTRS, value))
+
+
 def ward_boundaries(base_wards: DataFrame, base_districts: DataFrame, city_wards: DataFrame) -> DataFrame:
     """Published ward boundaries: ward hierarchy with the region's polygons replaced."""
-    hierarchy = ward_hierarchy(clean_wards(base_wards), clean_districts(base_districts))
-    return patch_region(hierarchy, clean_city_wards(city_wards), ["dist_en", "ward_en"], WARD_ATTRS, ["geometry"])
+    return _patched_wards(base_wards, base_districts, city_wards, "geometry")
 
 
 def _with_area(df: DataFrame) -> DataFrame:
@@ -158,13 +182,8 @@ def measured_district_boundaries(base_districts: DataFrame, city_districts: Data
 
 
 def measured_ward_boundaries(base_wards: DataFrame, base_districts: DataFrame, city_wards: DataFrame) -> DataFrame:
-    """Ward boundaries' attributes and area in m², without geometry (measured before any join)."""
-    districts = clean_districts(base_districts).drop("geometry")
-    wards = _with_area(clean_wards(base_wards))
-    hierarchy = ward_hierarchy(wards, districts)
-    return patch_region(
-        hierarchy, _with_area(clean_city_wards(city_wards)), ["dist_en", "ward_en"], WARD_ATTRS, ["area_sqm"]
-    )
+    """Ward boundaries' attributes and area in m², without geometry (each polygon measured once)."""
+    return _patched_wards(base_wards, base_districts, city_wards, "area_sqm")
 
 
 # Jobs of (spark, tables_dir) -------------------------------------------------
