@@ -22,6 +22,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardlink.functions._memo import reuse_columns
+
 VERTEX = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 GEOMETRY = T.StructType(
     [
@@ -141,11 +143,13 @@ def _map_rings(geom: ColumnOrName, ring_fn: Callable[[Column], Column], srid: in
     return F.when(g.isNull(), F.lit(None).cast(GEOMETRY)).otherwise(out)
 
 
+@reuse_columns
 def to_equal_area(geom: ColumnOrName) -> Column:
     """Reproject WGS84 longitude/latitude to EPSG:6933 (metres)."""
     return map_vertices(geom, lonlat_to_equal_area_xy, EQUAL_AREA)
 
 
+@reuse_columns
 def from_equal_area(geom: ColumnOrName) -> Column:
     """Reproject EPSG:6933 back to WGS84 longitude/latitude (exact inverse of `to_equal_area`)."""
     return _map_rings(geom, lambda ring: F.transform(F.transform(ring, _authalic_start), _authalic_newton), WGS84)
@@ -167,6 +171,7 @@ def _utm_constants(scale: float) -> dict[str, float]:
     return {"kA": scale * big_a, "beta": beta, "delta": delta}
 
 
+@reuse_columns
 def utm_to_lonlat(
     geom: ColumnOrName,
     zone: int = 48,
@@ -239,6 +244,7 @@ def polygon_area(poly: Column) -> Column:
     return F.aggregate(signed, F.lit(0.0), lambda acc, a: acc + a)
 
 
+@reuse_columns
 def planar_area(geom: ColumnOrName) -> Column:
     """Area in the units of the coordinates squared, summed over polygons.
 
@@ -248,6 +254,7 @@ def planar_area(geom: ColumnOrName) -> Column:
     return F.aggregate(F.transform(g["polygons"], polygon_area), F.lit(0.0), lambda acc, a: acc + a)
 
 
+@reuse_columns
 def area_sqm(geom: ColumnOrName) -> Column:
     """Area in square metres of a WGS84 geometry, measured on EPSG:6933."""
     return planar_area(to_equal_area(geom))
@@ -257,6 +264,7 @@ def _vertices(geom: ColumnOrName) -> Column:
     return F.flatten(F.flatten(_col(geom)["polygons"]))
 
 
+@reuse_columns
 def bbox(geom: ColumnOrName) -> Column:
     """Struct(min_x, min_y, max_x, max_y) over all vertices, holes included; null if none."""
     vs = _vertices(geom)
@@ -293,6 +301,7 @@ def _ring_sums(ring: Column) -> Column:
     return F.struct(sums.alias("s"), x0.alias("x0"), y0.alias("y0"))
 
 
+@reuse_columns
 def centroid(geom: ColumnOrName) -> Column:
     """Area centroid struct(x, y) of the plane region covered by the geometry.
 
@@ -330,6 +339,7 @@ def _finite(v: Column) -> Column:
     return ~F.coalesce(bad, F.lit(False))
 
 
+@reuse_columns
 def validity(geom: ColumnOrName) -> Column:
     """Struct of problem counts for one geometry.
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardlink import rules
+from wardlink.functions._memo import reuse_columns
 
 ColumnOrName = Column | str
 
@@ -37,6 +38,7 @@ def strip_whitespace(c: ColumnOrName) -> Column:
     return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")
 
 
+@reuse_columns
 def strip_title(c: ColumnOrName, titles: Sequence[str] | None = None) -> Column:
     """Remove the first listed title that prefixes the name, ignoring case, once.
 
@@ -49,6 +51,7 @@ def strip_title(c: ColumnOrName, titles: Sequence[str] | None = None) -> Column:
     return F.regexp_replace(_col(c), pattern, "$1")
 
 
+@reuse_columns
 def canonical_title(c: ColumnOrName, title_rules: Sequence[tuple[str, str]] | None = None) -> Column:
     """Map a raw title to the canonical title of the first rule whose key prefixes it.
 
@@ -88,6 +91,7 @@ def _fold_table() -> tuple[str, str]:
 _FOLD_SRC, _FOLD_DST = _fold_table()
 
 
+@reuse_columns
 def ascii_key(c: ColumnOrName) -> Column:
     """ASCII match key: letters folded to their base letter, marks dropped, lower case, no spaces.
 
@@ -133,6 +137,7 @@ def canonical_number(c: ColumnOrName) -> Column:
     return F.regexp_replace(_col(c), r"^0+(?=[0-9]+\z)", "")
 
 
+@reuse_columns
 def english_label_key(c: ColumnOrName, word: tuple[str, str], titles: Sequence[str] | None = None) -> Column:
     """Name key of the replacement layer, comparable with the base layer's ASCII key.
 
