@@ -168,3 +168,31 @@ def normalize_census_districts(spark: SparkSession, tables_dir: str) -> DataFram
 def census_group_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense census district and ward numbers in sorted key order."""
     return group_ids(flatten_population(Tables(spark, tables_dir).census_population))
+
+
+# Reference SQL (DuckDB) for the flattened reports, used to test the jobs above. --------------
+
+
+def _flatten_sql(table: str, tested: list[str], columns: list[str]) -> str:
+    drop = " OR ".join(f"coalesce(contains({c}, '{rules.SUBTOTAL_MARKER}'), false)" for c in tested)
+    return f"""
+WITH one_row AS (
+    SELECT DISTINCT ON (source_file, sheet, row_no) * FROM {table}
+), filled AS (
+    SELECT * REPLACE (
+        last_value(province IGNORE NULLS) OVER sheet_rows AS province,
+        last_value(district IGNORE NULLS) OVER sheet_rows AS district)
+    FROM one_row
+    WINDOW sheet_rows AS (PARTITION BY source_file, sheet ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT source_file, sheet, row_no, province AS city, {", ".join(columns)}
+FROM filled
+WHERE NOT ({drop})
+"""
+
+
+FLATTEN_POPULATION_SQL = _flatten_sql("census_population", ["province", "district"], ["district", "ward", "total", "urban", "rural"])
+FLATTEN_AGES_SQL = _flatten_sql("census_ages", ["province"], ["district", "total", "urban_total", *URBAN_AGES, "rural_total", *RURAL_AGES])
+FLATTEN_HOUSEHOLDS_SQL = _flatten_sql(
+    "census_households", ["province", "district"], ["district", "ward", "total", "urban_total", *URBAN_SIZES, "rural_total", *RURAL_SIZES]
+)

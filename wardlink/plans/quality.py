@@ -368,3 +368,89 @@ def ward_district_area_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base district area against the summed area of its wards."""
     t = Tables(spark, tables_dir)
     return district_vs_ward_area(t.base_districts, t.base_wards)
+
+
+# Reference SQL (DuckDB) for some of the checks above, used to test them. ----------------------
+
+
+def _title_case_sql(col: str) -> str:
+    whens = " ".join(f"WHEN starts_with(lower({col}), '{k}') THEN '{v}'" for k, v in rules.TITLE_RULES)
+    return f"CASE {whens} ELSE {col} END"
+
+
+TITLE_VOCABULARY_SQL = f"""
+SELECT 'district' AS level, type_2 AS raw_title, {_title_case_sql("type_2")} AS canonical, count(*) AS n_units
+FROM base_districts GROUP BY type_2
+UNION ALL
+SELECT 'ward' AS level, type_3 AS raw_title, {_title_case_sql("type_3")} AS canonical, count(*) AS n_units
+FROM base_wards GROUP BY type_3
+"""
+
+
+def _bbox_sql(level: str, table: str, id_col: str) -> str:
+    verts = "flatten(flatten(geometry.polygons))"
+    return (
+        f"SELECT '{level}' AS level, {id_col} AS id, "
+        f"list_min(list_transform({verts}, lambda v: v.x)) AS min_x, list_min(list_transform({verts}, lambda v: v.y)) AS min_y, "
+        f"list_max(list_transform({verts}, lambda v: v.x)) AS max_x, list_max(list_transform({verts}, lambda v: v.y)) AS max_y "
+        f"FROM {table}"
+    )
+
+
+BOUNDARY_BBOX_SQL = _bbox_sql("district", "base_districts", "gid_2") + "\nUNION ALL\n" + _bbox_sql("ward", "base_wards", "gid_3")
+
+
+def _audit_sql(report: str, table: str, tested: list[str], measures: list[str]) -> str:
+    dropped = " OR ".join(f"coalesce(contains({c}, '{MARKER}'), false)" for c in tested)
+    blank = " OR ".join(f"{m} IS NULL" for m in measures)
+    return f"""
+SELECT '{report}' AS report, r.source_file, r.sheet, r.file_time, r.rows_in, f.rows_distinct, f.rows_dropped,
+       f.rows_distinct - f.rows_dropped AS rows_kept, f.rows_blank
+FROM (SELECT source_file, sheet, count(*) AS rows_in, max(file_time) AS file_time FROM {table} GROUP BY ALL) r
+JOIN (
+    SELECT source_file, sheet, count(*) AS rows_distinct,
+           CAST(sum(CASE WHEN {dropped} THEN 1 ELSE 0 END) AS BIGINT) AS rows_dropped,
+           CAST(sum(CASE WHEN NOT ({dropped}) AND ({blank}) THEN 1 ELSE 0 END) AS BIGINT) AS rows_blank
+    FROM (
+        SELECT * REPLACE (
+            last_value(province IGNORE NULLS) OVER sheet_rows AS province,
+            last_value(district IGNORE NULLS) OVER sheet_rows AS district)
+        FROM (SELECT DISTINCT ON (source_file, sheet, row_no) * FROM {table})
+        WINDOW sheet_rows AS (PARTITION BY source_file, sheet ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    ) GROUP BY ALL
+) f USING (source_file, sheet)
+"""
+
+
+REPORT_ROW_AUDIT_SQL = "\nUNION ALL\n".join(
+    _audit_sql(report, table, list(REPORT_TESTS[report]), REPORT_MEASURES[report])
+    for report, table in (("population", "census_population"), ("ages", "census_ages"), ("households", "census_households"))
+)
+
+SUBTOTAL_CONSISTENCY_SQL = f"""
+WITH filled AS (
+    SELECT * REPLACE (
+        last_value(province IGNORE NULLS) OVER sheet_rows AS province,
+        last_value(district IGNORE NULLS) OVER sheet_rows AS district)
+    FROM (SELECT DISTINCT ON (source_file, sheet, row_no) * FROM census_population)
+    WINDOW sheet_rows AS (PARTITION BY source_file, sheet ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), tagged AS (
+    SELECT *, CASE WHEN coalesce(contains(province, '{MARKER}'), false) THEN 'sheet'
+                   WHEN coalesce(contains(district, '{MARKER}'), false) THEN 'province'
+                   WHEN coalesce(contains(ward, '{MARKER}'), false) THEN 'district' END AS level
+    FROM filled
+), measures AS (
+    SELECT source_file, sheet, row_no, level, district, m.measure, m.value
+    FROM tagged, (SELECT unnest([
+        {{'measure': 'total', 'value': total}}, {{'measure': 'urban', 'value': urban}}, {{'measure': 'rural', 'value': rural}}]) AS m)
+)
+SELECT s.source_file, s.sheet, s.row_no, s.level, s.measure, s.value AS reported,
+       CAST(coalesce((SELECT sum(coalesce(l.value, 0)) FROM measures l
+                       WHERE l.level IS NULL AND l.source_file = s.source_file AND l.sheet = s.sheet AND l.measure = s.measure
+                         AND (s.level <> 'district' OR l.district = s.district)), 0) AS BIGINT) AS leaf_sum,
+       s.value - CAST(coalesce((SELECT sum(coalesce(l.value, 0)) FROM measures l
+                       WHERE l.level IS NULL AND l.source_file = s.source_file AND l.sheet = s.sheet AND l.measure = s.measure
+                         AND (s.level <> 'district' OR l.district = s.district)), 0) AS BIGINT) AS diff
+FROM measures s
+WHERE s.level IS NOT NULL
+"""
