@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlink.session import shared_dir
+
 
 def dense_ids(df: DataFrame, key_cols: Sequence[str], id_col: str, num_partitions: int | None = None) -> DataFrame:
     """Number distinct keys densely from 0 in sorted order and attach the number to each row.
@@ -24,7 +26,11 @@ def dense_ids(df: DataFrame, key_cols: Sequence[str], id_col: str, num_partition
     keys = df.select(*key_cols).where(not_null).distinct()
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = keys.repartitionByRange(n, *key_cols).withColumn("_pid", F.spark_partition_id())
+    # The range bounds are sampled at run time, so the partitioned keys are
+    # materialised once (reliable checkpoint in the shared folder) and both the
+    # in-partition numbers and the partition counts read that one copy.
+    shared_dir(spark)
+    ranged = keys.repartitionByRange(n, *key_cols).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*key_cols)) - 1)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a proven-small table, so ordering it globally and
