@@ -41,15 +41,18 @@ def fill_down(
     With `dedupe`, rows equal in (group_cols, order_col) are taken once (they
     are copies of one report row).
 
-    One shuffle, on (group, bucket), serves the de-duplication, the in-bucket
-    fill and the bucket summaries; only the small summary is shuffled again.
+    Copies are removed first with map-side partial de-duplication, so a file
+    delivered many times cannot pile its copies into one task; the distinct
+    rows are then shuffled once on (group, bucket), which serves the in-bucket
+    fill and the bucket summaries. Each bucket holds at most `bucket_rows`
+    rows, however large its sheet; only the small summary is shuffled again.
     """
     group_cols = list(group_cols)
     bucketed = df.withColumn(_BUCKET, F.floor(F.col(order_col) / F.lit(bucket_rows)))
     part = group_cols + [_BUCKET]
-    bucketed = bucketed.repartition(*[F.col(c) for c in part])
     if dedupe:
         bucketed = bucketed.dropDuplicates(part + [order_col])
+    bucketed = bucketed.repartition(*[F.col(c) for c in part])
 
     in_bucket = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = bucketed.select(
