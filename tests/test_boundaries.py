@@ -120,3 +120,12 @@ def test_equal_area_round_trip(spark, sf001):
             for ring_in, ring_out in zip(poly_in, poly_out):
                 for a, b in zip(ring_in, ring_out):
                     assert abs(a["x"] - b["x"]) < 1e-8 and abs(a["y"] - b["y"]) < 1e-8
+
+
+def test_keep_missing_region_wards(spark, folder):
+    dropped = spark_rows(B.ward_boundaries_job(spark, folder), WARD_ATTRS)
+    kept = spark_rows(B.ward_boundaries_keep_missing(spark, folder), WARD_ATTRS)
+    base = [r for r in brute.hierarchy(brute.clean_wards(read_rows(folder, "base_wards")), brute.clean_districts(read_rows(folder, "base_districts")))]
+    recs = [dict(ward_en=brute.english_key(r["com_name"], ("Ward", "Phuong")), dist_en=brute.english_key(r["dist_name"], ("District", "Quan"))) for r in read_rows(folder, "city_wards")]
+    missing = [b for b in base if b["city"] == brute.REGION and not any(all(b[k] is not None and b[k] == r[k] for k in ("dist_en", "ward_en")) for r in recs)]
+    assert_same_rows(kept, dropped + missing, WARD_ATTRS)

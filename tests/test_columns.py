@@ -1,0 +1,33 @@
+from wardlink.operators import columns as P
+
+
+def test_positional_rename_move(spark):
+    df = spark.createDataFrame([(1, "a", 2.0, "x")], "c0 int, c1 string, c2 double, `1. Thành thị` string")
+    assert P.select_positional(df, [3, 0], ["urban", "id"]).columns == ["urban", "id"]
+    assert P.select_positional(df, slice(1, 3)).columns == ["c1", "c2"]
+    assert P.rename_columns(df, ["a", "b", "c", "d"]).columns == ["a", "b", "c", "d"]
+    assert P.move_column(df, "c2", 0).columns == ["c2", "c0", "c1", "1. Thành thị"]
+    assert P.move_column(df, "c0", -1).columns == ["c1", "c2", "1. Thành thị", "c0"]
+
+
+def test_header_band(spark):
+    cols = ["city", "district", "total", "1. Thành thị|0-4", "1. Thành thị|5-9", "1. Thành thị|10-14", "2. Nông thôn|0-4"]
+    df = spark.createDataFrame([tuple(range(len(cols)))], ", ".join(f"`{c}` int" for c in cols))
+    assert P.select_header_band(df, "1. Thành thị", 1) == ["1. Thành thị|5-9", "1. Thành thị|10-14"]
+    assert P.select_header_band(df, "2. Nông thôn") == ["2. Nông thôn|0-4"]
+
+
+def test_override_and_coalesce(spark):
+    df = spark.createDataFrame([("VNM.39.1.15_1", "X", None, "b"), ("k", "Y", "a", None)], "id string, name string, t1 string, t2 string")
+    out = P.override_by_key(df, "id", "name", {"VNM.39.1.15_1": "ThanhPhú"}).select("name", P.coalesce_priority("t1", "t2").alias("t")).collect()
+    assert [tuple(r) for r in out] == [("ThanhPhú", "b"), ("Y", "a")]
+
+
+def test_measure_area_position(spark):
+    geom = {"srid": 4326, "polygons": [[[{"x": 106.70, "y": 10.77}, {"x": 106.71, "y": 10.77}, {"x": 106.71, "y": 10.78}, {"x": 106.70, "y": 10.78}, {"x": 106.70, "y": 10.77}]]]}
+    from wardlink.functions.geometry import GEOMETRY_DDL
+
+    df = spark.createDataFrame([("w", geom, 1)], f"id string, geometry {GEOMETRY_DDL}, n int")
+    out = P.measure_area(df)
+    assert out.columns == ["id", "area_sqm", "geometry", "n"]
+    assert abs(out.first()["area_sqm"] - 1209771.03) < 0.01

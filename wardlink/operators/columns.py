@@ -1,0 +1,66 @@
+"""Column selection and arrangement helpers for tables read from positional sources.
+
+Workbooks and attribute files are addressed by position when they are read;
+after that, columns are used by name. These helpers do the positional step
+once, on the schema, and compile to a single projection.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardlink.functions import geometry as G
+
+
+def _ref(name: str) -> Column:
+    return F.col(f"`{name}`")
+
+
+def select_positional(df: DataFrame, positions: Sequence[int] | slice, names: Sequence[str] | None = None) -> DataFrame:
+    """Pick (and reorder) columns by 0-based position, optionally renaming them."""
+    cols = df.columns[positions] if isinstance(positions, slice) else [df.columns[i] for i in positions]
+    if names is not None and len(names) != len(cols):
+        raise ValueError(f"{len(cols)} columns selected but {len(names)} names given")
+    return df.select(*[_ref(c).alias(n) for c, n in zip(cols, names or cols)])
+
+
+def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rename every column, in order, to the canonical schema."""
+    return df.toDF(*names)
+
+
+def move_column(df: DataFrame, name: str, position: int) -> DataFrame:
+    """Move one column to a 0-based position (negative counts from the end), keeping the others in order."""
+    rest = [c for c in df.columns if c != name]
+    if position < 0:
+        position = len(rest) + 1 + position
+    order = rest[:position] + [name] + rest[position:]
+    return df.select(*[_ref(c) for c in order])
+
+
+def select_header_band(df: DataFrame, top: str, start: int = 0, stop: int | None = None, sep: str = "|") -> list[str]:
+    """Names of the columns under one top-level header ("top|sub" names), sliced by position within it."""
+    band = [c for c in df.columns if c.split(sep, 1)[0].strip() == top and sep in c]
+    return band[start:stop]
+
+
+def override_by_key(df: DataFrame, key_col: str, target: str, values: Mapping[str, str]) -> DataFrame:
+    """Overwrite `target` on rows whose `key_col` is one of `values`' keys."""
+    expr = _ref(target)
+    for key, value in values.items():
+        expr = F.when(_ref(key_col) == F.lit(key), F.lit(value)).otherwise(expr)
+    return df.withColumn(target, expr)
+
+
+def coalesce_priority(*cols: str | Column) -> Column:
+    """First non-null value in priority order (for candidates joined one tier at a time)."""
+    return F.coalesce(*[_ref(c) if isinstance(c, str) else c for c in cols])
+
+
+def measure_area(df: DataFrame, geometry_col: str = "geometry") -> DataFrame:
+    """Add `area_sqm` (m² on EPSG:6933) just before the geometry column; the geometry is kept."""
+    with_area = df.withColumn("area_sqm", G.area_sqm(geometry_col))
+    return move_column(with_area, "area_sqm", with_area.columns.index(geometry_col))

@@ -133,15 +133,24 @@ def district_boundaries(base_districts: DataFrame, city_districts: DataFrame) ->
 
 
 def _patched_wards(
-    base_wards: DataFrame, base_districts: DataFrame, city_wards: DataFrame, value: str, region: str = rules.PATCH_REGION
+    base_wards: DataFrame,
+    base_districts: DataFrame,
+    city_wards: DataFrame,
+    value: str,
+    region: str = rules.PATCH_REGION,
+    on_missing: str = "drop",
 ) -> DataFrame:
     """Ward hierarchy with the region's wards replaced; `value` is "geometry" or "area_sqm".
 
     The region test is on the district's province, so the small district
     table is split first and every ward goes through exactly one branch: the
     others keep (and, for areas, measure) their own polygon, the region's take
-    the replacement records'. No ward polygon is measured twice.
+    the replacement records'. No ward polygon is measured twice. A region ward
+    without a record is dropped (`on_missing="drop"`, the published rule) or
+    keeps its base polygon (`on_missing="keep"`).
     """
+    if on_missing not in ("drop", "keep"):
+        raise ValueError(f"on_missing must be 'drop' or 'keep', not {on_missing!r}")
     districts = clean_districts(base_districts).drop("geometry")
     in_region, rest = split_region(districts, region)
     wards = clean_wards(base_wards)
@@ -154,12 +163,20 @@ def _patched_wards(
         records = _with_area(records)
     keys = ["dist_en", "ward_en"]
     patched = region_wards.join(records.select(*keys, value), keys, "inner")
-    return kept.select(*WARD_ATTRS, value).unionByName(patched.select(*WARD_ATTRS, value))
+    out = kept.select(*WARD_ATTRS, value).unionByName(patched.select(*WARD_ATTRS, value))
+    if on_missing == "keep":
+        missing = ward_hierarchy(wards, in_region).join(records.select(*keys).distinct(), keys, "left_anti")
+        if value == "area_sqm":
+            missing = _with_area(missing)
+        out = out.unionByName(missing.select(*WARD_ATTRS, value))
+    return out
 
 
-def ward_boundaries(base_wards: DataFrame, base_districts: DataFrame, city_wards: DataFrame) -> DataFrame:
+def ward_boundaries(
+    base_wards: DataFrame, base_districts: DataFrame, city_wards: DataFrame, on_missing: str = "drop"
+) -> DataFrame:
     """Published ward boundaries: ward hierarchy with the region's polygons replaced."""
-    return _patched_wards(base_wards, base_districts, city_wards, "geometry")
+    return _patched_wards(base_wards, base_districts, city_wards, "geometry", on_missing=on_missing)
 
 
 def _with_area(df: DataFrame) -> DataFrame:
@@ -181,9 +198,11 @@ def measured_district_boundaries(base_districts: DataFrame, city_districts: Data
     )
 
 
-def measured_ward_boundaries(base_wards: DataFrame, base_districts: DataFrame, city_wards: DataFrame) -> DataFrame:
+def measured_ward_boundaries(
+    base_wards: DataFrame, base_districts: DataFrame, city_wards: DataFrame, on_missing: str = "drop"
+) -> DataFrame:
     """Ward boundaries' attributes and area in m², without geometry (each polygon measured once)."""
-    return _patched_wards(base_wards, base_districts, city_wards, "area_sqm")
+    return _patched_wards(base_wards, base_districts, city_wards, "area_sqm", on_missing=on_missing)
 
 
 # Jobs of (spark, tables_dir) -------------------------------------------------
@@ -221,6 +240,12 @@ def district_boundaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return district_boundaries(t.base_districts, t.city_districts)
 
 
+def ward_boundaries_keep_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ward boundaries where a region ward without a replacement record keeps its base polygon."""
+    t = Tables(spark, tables_dir)
+    return ward_boundaries(t.base_wards, t.base_districts, t.city_wards, on_missing="keep")
+
+
 def ward_boundaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published ward boundaries (hierarchy, region patched)."""
     t = Tables(spark, tables_dir)

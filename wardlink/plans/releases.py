@@ -67,6 +67,21 @@ def match_census_wards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.select(*REPORT_KEY, "city", "district", "ward", "ward_id", "area_sqm", "match_tier", "match_count")
 
 
+def ward_population_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ward population linked at each row's best tier, with match_tier and match_count kept.
+
+    Unlike the published table, ties are visible (match_count > 1) and each
+    link says how strict it was, so a user can keep only tier-1 links or
+    split a tied row's population instead of counting it twice.
+    """
+    t = Tables(spark, tables_dir)
+    m = match_wards(C.normalized_wards(t.census_population), _measured_wards(t))
+    return m.select(
+        *REPORT_KEY, "ward_id", *WARD_LABELS, "area_sqm", "total", "urban", "rural",
+        density("total", "area_sqm").alias("pop_density"), "match_tier", "match_count",
+    )
+
+
 def match_census_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census district rows linked to district boundaries at their best tier, ties and misses kept."""
     t = Tables(spark, tables_dir)
