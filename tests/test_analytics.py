@@ -415,3 +415,52 @@ def test_match_diagnostics(spark, folder):
             rows_by_ward[r["ward_id"]].add(tuple(r[k] for k in key))
     exp = [dict(ward_id=w, n_rows=len(s), n_labels=len({tuple(norm[k][c] for c in LABELS) for k in s})) for w, s in rows_by_ward.items() if len(s) >= 2]
     assert_same_rows(spark_rows(R.shared_boundary_matches(spark, folder)), exp, ["ward_id", "n_rows", "n_labels"])
+
+
+def test_replacement_population_check(spark, folder):
+    region = [r for r in hierarchy(folder) if r["city"] == brute.REGION]
+    totals = defaultdict(list)
+    for r in spark_rows(R.ward_population_release(spark, folder)):
+        if r["ward_id"] is not None:
+            totals[r["ward_id"]].append(r["total"])
+    exp = []
+    for rec in read_rows(folder, "city_wards"):
+        keys = dict(ward_en=brute.english_key(rec["com_name"], ("Ward", "Phuong")), dist_en=brute.english_key(rec["dist_name"], ("District", "Quan")))
+        for b in region:
+            if all(keys[k] is not None and keys[k] == b[k] for k in keys):
+                t = nsum(totals.get(b["ward_id"], []))
+                p = rec["pop_2019"]
+                exp.append(dict(source_id=rec["com_id"], ward_id=b["ward_id"], pop_2019=p, census_total=t,
+                                diff=None if t is None or p is None else t - p))
+    cols = ["source_id", "ward_id", "pop_2019", "census_total", "diff"]
+    assert_same_rows(spark_rows(A.replacement_population_check(spark, folder)), exp, cols)
+
+
+def test_patch_area_change(spark, folder):
+    base = [r for r in brute.clean_districts(read_rows(folder, "base_districts")) if r["city"] == brute.REGION]
+    recs = []
+    for rec in read_rows(folder, "city_districts"):
+        g = rec["geometry"]
+        lonlat = None if g is None else {"polygons": [[[dict(zip("xy", brute.utm_inverse(v["x"], v["y"]))) for v in ring] for ring in poly] for poly in g["polygons"]]}
+        recs.append((brute.english_key(rec["dist_name"], ("District", "Quan")), brute.area_sqm(lonlat)))
+    exp = []
+    for b in base:
+        areas = [a for k, a in recs if b["dist_en"] is not None and k == b["dist_en"]]
+        base_area = brute.area_sqm(b["geometry"])
+        new = sum(a for a in areas if a is not None) if areas else None
+        exp.append(dict(dist_id=b["dist_id"], district=b["district"], base_area_sqm=base_area, n_records=len(areas),
+                        new_area_sqm=new, ratio=None if new is None or not base_area else new / base_area))
+    cols = ["dist_id", "district", "base_area_sqm", "n_records", "new_area_sqm", "ratio"]
+    assert_same_rows(spark_rows(Q.patch_area_change(spark, folder)), exp, cols, digits=0)
+
+
+def test_household_density(spark, folder):
+    release = spark_rows(R.ward_household_release(spark, folder))
+    classes = ["urban_1", "urban_2", "urban_3", "urban_4", "urban_5", "rural_1_2", "rural_3", "rural_4", "rural_5"]
+    exp = []
+    for r in release:
+        h = sum(r[c] or 0 for c in classes)
+        exp.append(dict(ward_id=r["ward_id"], city=r["city"], district=r["district"], ward=r["ward"], households=h,
+                        area_sqm=r["area_sqm"], hh_density=brute.density(h, r["area_sqm"])))
+    cols = ["ward_id", "city", "district", "ward", "households", "area_sqm", "hh_density"]
+    assert_same_rows(spark_rows(A.household_density(spark, folder)), exp, cols)
