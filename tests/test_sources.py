@@ -77,7 +77,7 @@ def _xlsx(rows_by_sheet):
         for r, values in rows:
             cells = []
             for i, v in enumerate(values):
-                ref = "ABCDEF"[i] + str(r)
+                ref = (chr(64 + i // 26) if i >= 26 else "") + chr(65 + i % 26) + str(r)
                 if v is None:
                     continue
                 if isinstance(v, str) and i == 2:
@@ -190,3 +190,17 @@ def test_publish_keeps_finished_output(spark, sf001):
     back = read_csv(spark, path, df.schema)
     assert back.count() == df.count()
     assert not [n for n in os.listdir(out) if not n.startswith("_") and n != "districts"]
+
+
+def test_read_two_header_workbook_by_position(spark):
+    folder = scratch()
+    top = ["Tỉnh", "Huyện", "Xã", "Tổng", "1. Thành thị", None, None, None, None, None, None, None, "2. Nông thôn"]
+    sub = [None, None, None, None, "Tổng", "1", "2", "3", "4", "5", "6", "7+", "Tổng", "1", "2", "3", "4", "5", "6", "7+"]
+    # Made-up household counts for one ward.
+    data = [None, "Quận 1", "Phường Bến", 100] + list(range(10, 26))
+    with open(os.path.join(folder, "h.xlsx"), "wb") as f:
+        f.write(_xlsx({"Sheet1": [(1, ["T"]), (2, ["U"]), (3, top), (4, sub), (5, data)]}))
+    row = workbook.read_household_workbooks(spark, folder).first().asDict()
+    assert row["row_no"] == 0 and row["district"] == "Quận 1" and row["ward"] == "Phường Bến"
+    assert row["total"] == 100 and row["urban_total"] == 10 and row["u_size1"] == 11 and row["u_size7"] == 17
+    assert row["rural_total"] == 18 and row["r_size1"] == 19 and row["r_size7"] == 25

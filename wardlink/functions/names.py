@@ -33,11 +33,6 @@ def _prefix_alternation(prefixes: Iterable[str]) -> str:
     return "|".join(re.escape(p) for p in prefixes)
 
 
-def strip_whitespace(c: ColumnOrName) -> Column:
-    """Remove white space (any Unicode white space, U+00A0 included) at both ends."""
-    return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")
-
-
 @reuse_columns
 def strip_title(c: ColumnOrName, titles: Sequence[str] | None = None) -> Column:
     """Remove the first listed title that prefixes the name, ignoring case, once.

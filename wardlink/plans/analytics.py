@@ -46,10 +46,15 @@ def density_quantiles(ward_population: DataFrame, qs=(0.1, 0.5, 0.9), accuracy:
     )
 
 
-def district_rollup(ward_population: DataFrame, measured_wards: DataFrame) -> DataFrame:
-    """Ward population summed to boundary districts, with each district's area and density."""
+def district_rollup(ward_population: DataFrame, ward_parents: DataFrame) -> DataFrame:
+    """Ward population summed to boundary districts, with each district's area and density.
+
+    `ward_parents` maps ward_id to dist_id. Published wards keep their base
+    ids, so the base ward table (gid_3, gid_2) is that map, read with two
+    columns instead of rebuilding the patched layer.
+    """
     rows = ward_population.filter(F.col("ward_id").isNotNull())
-    parent = measured_wards.select("ward_id", "dist_id").dropDuplicates(["ward_id"])
+    parent = ward_parents.select("ward_id", "dist_id").dropDuplicates(["ward_id"])
     linked = rows.join(parent, "ward_id", "inner")
     sums = linked.groupBy("dist_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -183,10 +188,14 @@ def density_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return density_quantiles(_ward_population(Tables(spark, tables_dir)))
 
 
+def _ward_parents(t: Tables) -> DataFrame:
+    return t.base_wards.select(F.col("gid_3").alias("ward_id"), F.col("gid_2").alias("dist_id"))
+
+
 def district_population_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published ward population summed to boundary districts, with density."""
     t = Tables(spark, tables_dir)
-    return district_rollup(_ward_population(t), R._measured_wards(t))
+    return district_rollup(_ward_population(t), _ward_parents(t))
 
 
 def province_population_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +212,7 @@ def youth_share_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of people aged 15-34 in each boundary district."""
     t = Tables(spark, tables_dir)
     youth = R.youth_table(C.youth_rows(t.census_ages), R._measured_districts(t))
-    return youth_share(youth, district_rollup(_ward_population(t), R._measured_wards(t)))
+    return youth_share(youth, district_rollup(_ward_population(t), _ward_parents(t)))
 
 
 def household_profile_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,13 +71,17 @@ def run_release(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     youth_path, _ = publish(spark, out_dir, "youth_population", csv(youth))
     hh_path, _ = publish(spark, out_dir, "household_sizes", csv(households))
 
-    counts = [
-        ("district_boundaries", "geojson", geojson.read_geojson(spark, dist_path, ["dist_id"], one_feature_per_line=True).count()),
-        ("ward_boundaries", "geojson", geojson.read_geojson(spark, ward_path, ["ward_id"], one_feature_per_line=True).count()),
-        ("ward_population", "csv", read_csv(spark, pop_path, _csv_schema(R.WARD_POPULATION_COLUMNS)).count()),
-        ("youth_population", "csv", read_csv(spark, youth_path, _csv_schema(R.YOUTH_COLUMNS)).count()),
-        ("household_sizes", "csv", read_csv(spark, hh_path, _csv_schema(R.HOUSEHOLD_COLUMNS)).count()),
-    ]
+    paths = {"district_boundaries": dist_path, "ward_boundaries": ward_path, "ward_population": pop_path,
+             "youth_population": youth_path, "household_sizes": hh_path}
+    schemas = {"ward_population": R.WARD_POPULATION_COLUMNS, "youth_population": R.YOUTH_COLUMNS,
+               "household_sizes": R.HOUSEHOLD_COLUMNS}
+    counts = []
+    for name, fmt in OUTPUTS:
+        if fmt == "geojson":
+            written = geojson.read_geojson(spark, paths[name], [], one_feature_per_line=True)
+        else:
+            written = read_csv(spark, paths[name], _csv_schema(schemas[name]))
+        counts.append((name, fmt, written.count()))
     return spark.createDataFrame(counts, "output string, format string, rows bigint")
 
 

@@ -148,7 +148,8 @@ def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
     return frame
 
 
-def _decoder(root: str, columns: Sequence[tuple[str, str]], schema: T.StructType, skip_rows: int, header_rows: int):
+def _decoder(root: str, columns: Sequence[tuple[str, str | int]], schema: T.StructType, skip_rows: int, header_rows: int):
+    """Row decoder; a column is found by header text (str) or by 0-based position (int)."""
     types = {f.name: f.dataType for f in schema.fields}
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,7 +172,8 @@ def _decoder(root: str, columns: Sequence[tuple[str, str]], schema: T.StructType
                     by_name = {names[c]: v for c, v in cells.items() if c in names}
                     row = {"source_file": rel, "sheet": sheet, "row_no": r - skip_rows - header_rows - 1}
                     for out_name, header in columns:
-                        row[out_name] = _convert(by_name.get(header), types[out_name])
+                        raw = cells.get(header) if isinstance(header, int) else by_name.get(header)
+                        row[out_name] = _convert(raw, types[out_name])
                     out.append(row)
                     if len(out) >= 10000:
                         yield _frame(out, schema)
@@ -185,15 +187,16 @@ def _decoder(root: str, columns: Sequence[tuple[str, str]], schema: T.StructType
 def read_workbooks(
     spark: SparkSession,
     root: str,
-    columns: Sequence[tuple[str, str, str]],
+    columns: Sequence[tuple[str, str | int, str]],
     skip_rows: int = 2,
     header_rows: int = 1,
     glob: str = "*.xlsx",
 ) -> DataFrame:
     """Read every workbook under `root` (recursively) into rows.
 
-    `columns` lists (output name, header text, Spark type) in output order;
-    with two header rows the header text is "top|sub". Output columns:
+    `columns` lists (output name, header text or 0-based column position,
+    Spark type) in output order; with two header rows the header text is
+    "top|sub" (upper header cells fill rightwards over merged cells). Output columns:
     source_file (path below `root`), sheet, row_no (0-based below the header),
     then the listed columns. Empty cells give null.
     """
@@ -233,3 +236,30 @@ POPULATION_COLUMNS = [
 def read_population_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Ward population workbooks: two title rows, one header row (province .. rural)."""
     return read_workbooks(spark, root, POPULATION_COLUMNS)
+
+
+# The age and household workbooks have a two-row header (urban and rural groups over their bands)
+# and are addressed by position: labels, grand total, urban total, urban bands, rural total, rural bands.
+AGE_BANDS = [f"{b:02d}" for b in range(0, 90, 5)]
+AGE_COLUMNS = (
+    [("province", 0, "string"), ("district", 1, "string"), ("total", 2, "bigint"), ("urban_total", 3, "bigint")]
+    + [(f"u_age{b}", 4 + i, "bigint") for i, b in enumerate(AGE_BANDS)]
+    + [("rural_total", 22, "bigint")]
+    + [(f"r_age{b}", 23 + i, "bigint") for i, b in enumerate(AGE_BANDS)]
+)
+HOUSEHOLD_COLUMNS = (
+    [("province", 0, "string"), ("district", 1, "string"), ("ward", 2, "string"), ("total", 3, "bigint"), ("urban_total", 4, "bigint")]
+    + [(f"u_size{k}", 4 + k, "bigint") for k in range(1, 8)]
+    + [("rural_total", 12, "bigint")]
+    + [(f"r_size{k}", 12 + k, "bigint") for k in range(1, 8)]
+)
+
+
+def read_age_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """District age-band workbooks: two title rows, two header rows, 41 columns by position."""
+    return read_workbooks(spark, root, AGE_COLUMNS, skip_rows=2, header_rows=2)
+
+
+def read_household_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Ward household-size workbooks: two title rows, two header rows, 20 columns by position."""
+    return read_workbooks(spark, root, HOUSEHOLD_COLUMNS, skip_rows=2, header_rows=2)
