@@ -129,3 +129,12 @@ def test_keep_missing_region_wards(spark, folder):
     recs = [dict(ward_en=brute.english_key(r["com_name"], ("Ward", "Phuong")), dist_en=brute.english_key(r["dist_name"], ("District", "Quan"))) for r in read_rows(folder, "city_wards")]
     missing = [b for b in base if b["city"] == brute.REGION and not any(all(b[k] is not None and b[k] == r[k] for k in ("dist_en", "ward_en")) for r in recs)]
     assert_same_rows(kept, dropped + missing, WARD_ATTRS)
+
+
+def test_keep_missing_region_districts(spark, folder):
+    dropped = spark_rows(B.district_boundaries_job(spark, folder), ATTRS)
+    kept = spark_rows(B.district_boundaries_keep_missing(spark, folder), ATTRS)
+    base = brute.clean_districts(read_rows(folder, "base_districts"))
+    keys = [brute.english_key(r["dist_name"], ("District", "Quan")) for r in read_rows(folder, "city_districts")]
+    missing = [b for b in base if b["city"] == brute.REGION and not any(b["dist_en"] is not None and b["dist_en"] == k for k in keys)]
+    assert_same_rows(kept, dropped + missing, ATTRS)

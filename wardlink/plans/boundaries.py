@@ -113,22 +113,35 @@ def patch_region(
     attrs: list[str],
     value_cols: list[str],
     region: str = rules.PATCH_REGION,
+    on_missing: str = "drop",
 ) -> DataFrame:
     """Swap the region's `value_cols` (geometry or area) for the replacement layer's.
 
     Region units take one row per replacement record with equal keys (inner
-    join: no record drops the unit, two records give two rows); other rows are
+    join: two records give two rows); a unit with no record is dropped
+    (`on_missing="drop"`) or keeps its own values (`"keep"`). Other rows are
     kept unchanged. Base ids and names are kept.
     """
     in_region, rest = split_region(base, region)
     patched = in_region.select(*attrs).join(replacement.select(*keys, *value_cols), keys, "inner")
-    return rest.select(*attrs, *value_cols).unionByName(patched.select(*attrs, *value_cols))
+    out = rest.select(*attrs, *value_cols).unionByName(patched.select(*attrs, *value_cols))
+    if on_missing == "keep":
+        missing = in_region.join(replacement.select(*keys).distinct(), keys, "left_anti")
+        out = out.unionByName(missing.select(*attrs, *value_cols))
+    elif on_missing != "drop":
+        raise ValueError(f"on_missing must be 'drop' or 'keep', not {on_missing!r}")
+    return out
 
 
-def district_boundaries(base_districts: DataFrame, city_districts: DataFrame) -> DataFrame:
+def district_boundaries(base_districts: DataFrame, city_districts: DataFrame, on_missing: str = "drop") -> DataFrame:
     """Published district boundaries: cleaned base layer with the region's polygons replaced."""
     return patch_region(
-        clean_districts(base_districts), clean_city_districts(city_districts), ["dist_en"], DISTRICT_ATTRS, ["geometry"]
+        clean_districts(base_districts),
+        clean_city_districts(city_districts),
+        ["dist_en"],
+        DISTRICT_ATTRS,
+        ["geometry"],
+        on_missing=on_missing,
     )
 
 
@@ -240,6 +253,12 @@ def district_boundaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return district_boundaries(t.base_districts, t.city_districts)
 
 
+def district_boundaries_keep_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """District boundaries where a region district without a replacement record keeps its base polygon."""
+    t = Tables(spark, tables_dir)
+    return district_boundaries(t.base_districts, t.city_districts, on_missing="keep")
+
+
 def ward_boundaries_keep_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ward boundaries where a region ward without a replacement record keeps its base polygon."""
     t = Tables(spark, tables_dir)

@@ -23,8 +23,12 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in BOUNDARY_TABLES or name in CENSUS_TABLES:
-            return read_table(self.spark, self.tables_dir, name)
+            # One read per table and job: the file listing and footer are read once.
+            if name not in self._read:
+                self._read[name] = read_table(self.spark, self.tables_dir, name)
+            return self._read[name]
         raise AttributeError(name)
