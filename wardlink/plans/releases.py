@@ -82,6 +82,23 @@ def ward_population_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def youth_population_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """District youth rows linked at each row's best tier, with match_tier and match_count kept."""
+    t = Tables(spark, tables_dir)
+    m = match_districts(C.youth_rows(t.census_ages), _measured_districts(t))
+    return m.select(
+        *REPORT_KEY, "dist_id", *DISTRICT_LABELS, "area_sqm", "urban_15_34", "rural_15_34", "total_15_34",
+        density("total_15_34", "area_sqm").alias("dense_15_34"), "match_tier", "match_count",
+    )
+
+
+def household_sizes_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ward household rows linked at each row's best tier, with match_tier and match_count kept."""
+    t = Tables(spark, tables_dir)
+    m = match_wards(C.household_rows(t.census_households), _measured_wards(t))
+    return m.select(*REPORT_KEY, "ward_id", *WARD_LABELS, "area_sqm", *C.HOUSEHOLD_CLASSES, "match_tier", "match_count")
+
+
 def match_census_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census district rows linked to district boundaries at their best tier, ties and misses kept."""
     t = Tables(spark, tables_dir)
