@@ -224,15 +224,34 @@ def utm_to_lonlat(
 
 
 def ring_signed_area(ring: Column) -> Column:
-    """Signed shoelace area of one ring, computed relative to its first vertex."""
-    x0 = F.get(ring, 0)["x"]
-    y0 = F.get(ring, 0)["y"]
-    edges = F.zip_with(
-        ring,
-        F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1)),
-        lambda a, b: (a["x"] - x0) * (b["y"] - y0) - (b["x"] - x0) * (a["y"] - y0),
+    """Signed shoelace area of one ring, in one pass over its vertices.
+
+    The accumulator carries the previous vertex, relative to the ring's first
+    vertex (projected coordinates are about 1e7 m, so this keeps the cross
+    products small); the closing edge back to the first vertex adds nothing.
+    No intermediate array is built.
+    """
+    first = F.get(ring, 0)
+    init = F.struct(
+        F.lit(0.0).alias("s"),
+        F.lit(0.0).alias("px"),
+        F.lit(0.0).alias("py"),
+        first["x"].alias("x0"),
+        first["y"].alias("y0"),
     )
-    return F.aggregate(edges, F.lit(0.0), lambda acc, t: acc + t) / F.lit(2.0)
+
+    def step(acc: Column, v: Column) -> Column:
+        x = v["x"] - acc["x0"]
+        y = v["y"] - acc["y0"]
+        return F.struct(
+            (acc["s"] + acc["px"] * y - x * acc["py"]).alias("s"),
+            x.alias("px"),
+            y.alias("py"),
+            acc["x0"].alias("x0"),
+            acc["y0"].alias("y0"),
+        )
+
+    return F.aggregate(ring, init, step, lambda acc: acc["s"] / F.lit(2.0))
 
 
 def polygon_area(poly: Column) -> Column:
@@ -279,26 +298,44 @@ def bbox(geom: ColumnOrName) -> Column:
 
 
 def _ring_sums(ring: Column) -> Column:
-    """Struct(c, cx, cy, x0, y0): shoelace sums of one ring relative to its first vertex (x0, y0)."""
-    x0 = F.get(ring, 0)["x"]
-    y0 = F.get(ring, 0)["y"]
-    nxt = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
-    zero = F.struct(F.lit(0.0).alias("c"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
-
-    def edge(a: Column, b: Column) -> Column:
-        ax, ay = a["x"] - x0, a["y"] - y0
-        bx, by = b["x"] - x0, b["y"] - y0
-        cross = ax * by - bx * ay
-        return F.struct(cross.alias("c"), ((ax + bx) * cross).alias("cx"), ((ay + by) * cross).alias("cy"))
-
-    sums = F.aggregate(
-        F.zip_with(ring, nxt, edge),
-        zero,
-        lambda acc, e: F.struct(
-            (acc["c"] + e["c"]).alias("c"), (acc["cx"] + e["cx"]).alias("cx"), (acc["cy"] + e["cy"]).alias("cy")
-        ),
+    """Struct(s: struct(c, cx, cy), x0, y0): shoelace sums of one ring relative to its first vertex.
+
+    One pass with the previous vertex in the accumulator; c is twice the
+    signed area, cx and cy six times the first moments (relative to x0, y0).
+    """
+    first = F.get(ring, 0)
+    init = F.struct(
+        F.lit(0.0).alias("c"),
+        F.lit(0.0).alias("cx"),
+        F.lit(0.0).alias("cy"),
+        F.lit(0.0).alias("px"),
+        F.lit(0.0).alias("py"),
+        first["x"].alias("x0"),
+        first["y"].alias("y0"),
     )
-    return F.struct(sums.alias("s"), x0.alias("x0"), y0.alias("y0"))
+
+    def step(acc: Column, v: Column) -> Column:
+        x = v["x"] - acc["x0"]
+        y = v["y"] - acc["y0"]
+        cross = acc["px"] * y - x * acc["py"]
+        return F.struct(
+            (acc["c"] + cross).alias("c"),
+            (acc["cx"] + (acc["px"] + x) * cross).alias("cx"),
+            (acc["cy"] + (acc["py"] + y) * cross).alias("cy"),
+            x.alias("px"),
+            y.alias("py"),
+            acc["x0"].alias("x0"),
+            acc["y0"].alias("y0"),
+        )
+
+    def finish(acc: Column) -> Column:
+        return F.struct(
+            F.struct(acc["c"].alias("c"), acc["cx"].alias("cx"), acc["cy"].alias("cy")).alias("s"),
+            acc["x0"].alias("x0"),
+            acc["y0"].alias("y0"),
+        )
+
+    return F.aggregate(ring, init, step, finish)
 
 
 @reuse_columns
