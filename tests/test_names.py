@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from wardlink import rules
 from wardlink.functions import names as N

@@ -33,6 +33,7 @@ from wardlink.operators.linkage import WARD_TIERS, density, link_first_non_null
 from wardlink.operators.reports import REPORT_KEY
 from wardlink.plans import census as C
 from wardlink.plans import releases as R
+from wardlink.sources.publish import exists
 
 DEFAULT_BUCKETS = 64
 
@@ -57,19 +58,13 @@ def sheet_bucket(n_buckets: int) -> Column:
     return F.pmod(F.xxhash64("source_file", "sheet"), F.lit(n_buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def current_rows(spark: SparkSession, store_dir: str, key: list[str] | None = None) -> DataFrame | None:
     """Published rows of the latest version of every bucket (None before the first version)."""
     versions_dir, rows_dir = f"{store_dir}/versions", f"{store_dir}/rows"
-    if not _exists(spark, versions_dir):
+    if not exists(spark, versions_dir):
         return None
     latest = spark.read.parquet(versions_dir).groupBy("sheet_bucket").agg(F.max("epoch").alias("epoch"))
-    if not _exists(spark, rows_dir):
+    if not exists(spark, rows_dir):
         return None
     rows = spark.read.parquet(rows_dir).join(F.broadcast(latest), ["sheet_bucket", "epoch"], "left_semi")
     if key:
@@ -170,7 +165,7 @@ def start_ward_population_stream(
     fixed table instead of recomputing the boundaries.
     """
     boundary_dir = f"{store_dir}/boundaries"
-    if not _exists(spark, f"{boundary_dir}/_SUCCESS"):
+    if not exists(spark, f"{boundary_dir}/_SUCCESS"):
         measured_wards.write.mode("errorifexists").parquet(boundary_dir)
     fixed = spark.read.parquet(boundary_dir)
     return start_stream(spark, landing_dir, store_dir, ward_population_rows(fixed), **kwargs)
