@@ -131,12 +131,16 @@ def _header_names(header_rows: list[dict[int, str | None]]) -> dict[int, str]:
 
 
 def _convert(value: str | None, dtype: T.DataType):
+    """Cell text to the column type; empty cells and error values (such as #N/A) in numeric columns give null."""
     if value is None or value == "":
         return None
-    if isinstance(dtype, T.LongType):
-        return int(float(value)) if not value.lstrip("-").isdigit() else int(value)
-    if isinstance(dtype, T.DoubleType):
-        return float(value)
+    try:
+        if isinstance(dtype, T.LongType):
+            return int(value) if value.lstrip("-").isdigit() else int(float(value))
+        if isinstance(dtype, T.DoubleType):
+            return float(value)
+    except (ValueError, OverflowError):
+        return None
     return value
 
 
