@@ -63,10 +63,16 @@ def current_rows(spark: SparkSession, store_dir: str, key: list[str] | None = No
     versions_dir, rows_dir = f"{store_dir}/versions", f"{store_dir}/rows"
     if not exists(spark, versions_dir):
         return None
-    latest = spark.read.parquet(versions_dir).groupBy("sheet_bucket").agg(F.max("epoch").alias("epoch"))
     if not exists(spark, rows_dir):
         return None
-    rows = spark.read.parquet(rows_dir).join(F.broadcast(latest), ["sheet_bucket", "epoch"], "left_semi")
+    # One row per bucket (at most the bucket count): the latest version of each
+    # bucket becomes a filter on the partition columns, so only those folders
+    # are listed and read, however many versions have accumulated.
+    latest = spark.read.parquet(versions_dir).groupBy("sheet_bucket").agg(F.max("epoch").alias("epoch")).collect()
+    if not latest:
+        return None
+    by_bucket = F.create_map(*[F.lit(v) for r in latest for v in (int(r["sheet_bucket"]), int(r["epoch"]))])
+    rows = spark.read.parquet(rows_dir).filter(F.col("epoch") == F.try_element_at(by_bucket, F.col("sheet_bucket")))
     if key:
         rows = rows.dropDuplicates(key)
     return rows.drop("sheet_bucket", "epoch")
