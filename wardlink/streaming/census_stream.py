@@ -250,8 +250,9 @@ def current_arrivals(spark: SparkSession, store_dir: str) -> DataFrame:
 
     def latest(kind: str) -> DataFrame:
         df = spark.read.parquet(f"{store_dir}/{kind}")
-        top = df.agg(F.max("epoch").alias("epoch"))
-        return df.join(top, "epoch", "left_semi").drop("epoch").dropDuplicates(["report", "arrival_day"])
+        # The newest complete count table: one value, used as a partition filter.
+        top = df.select(F.max("epoch")).first()[0]
+        return df.filter(F.col("epoch") == F.lit(top)).drop("epoch").dropDuplicates(["report", "arrival_day"])
 
     rows = latest("rows").withColumnRenamed("n", "n_rows")
     files = latest("files").withColumnRenamed("n", "n_files")
