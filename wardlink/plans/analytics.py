@@ -54,16 +54,24 @@ def district_rollup(ward_population: DataFrame, ward_parents: DataFrame) -> Data
     columns instead of rebuilding the patched layer.
     """
     rows = ward_population.filter(F.col("ward_id").isNotNull())
-    parent = ward_parents.select("ward_id", "dist_id").dropDuplicates(["ward_id"])
-    linked = rows.join(parent, "ward_id", "inner")
-    sums = linked.groupBy("dist_id").agg(
+    # Pre-aggregate per ward before meeting the parent table, so a ward that
+    # collects a large share of census rows is one row in the join. Areas are
+    # summed over distinct (ward_id, area) pairs: distinct areas within a ward.
+    per_ward = rows.groupBy("ward_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("total").alias("total"),
         F.sum("urban").alias("urban"),
         F.sum("rural").alias("rural"),
+        F.sum_distinct("area_sqm").alias("area_sqm"),
+    )
+    parent = ward_parents.select("ward_id", "dist_id").dropDuplicates(["ward_id"])
+    out = per_ward.join(parent, "ward_id", "inner").groupBy("dist_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("total").alias("total"),
+        F.sum("urban").alias("urban"),
+        F.sum("rural").alias("rural"),
+        F.sum("area_sqm").alias("area_sqm"),
     )
-    areas = linked.select("dist_id", "ward_id", "area_sqm").distinct().groupBy("dist_id").agg(F.sum("area_sqm").alias("area_sqm"))
-    out = sums.join(areas, "dist_id", "left")
     return out.select("dist_id", "n_rows", "total", "urban", "rural", "area_sqm", density("total", "area_sqm").alias("pop_density"))
 
 

@@ -151,7 +151,7 @@ def wards_without_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published ward boundaries that no census row takes as a candidate."""
     t = Tables(spark, tables_dir)
     m = match_wards(C.normalized_wards(t.census_population), _measured_wards(t))
-    taken = m.filter(F.col("ward_id").isNotNull()).select("ward_id")
+    taken = m.filter(F.col("ward_id").isNotNull()).select("ward_id").distinct()
     published = _measured_wards(t).select("ward_id", "city", "district", "ward")
     return published.join(taken, "ward_id", "left_anti").dropDuplicates(["ward_id"])
 
