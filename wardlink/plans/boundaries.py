@@ -158,7 +158,8 @@ def _patched_wards(
     The region test is on the district's province, so the small district
     table is split first and every ward goes through exactly one branch: the
     others keep (and, for areas, measure) their own polygon, the region's take
-    the replacement records'. No ward polygon is measured twice. A region ward
+    the replacement records'. No ward polygon is measured twice, and for areas
+    no polygon is shuffled. A region ward
     without a record is dropped (`on_missing="drop"`, the published rule) or
     keeps its base polygon (`on_missing="keep"`).
     """
@@ -167,9 +168,10 @@ def _patched_wards(
     districts = clean_districts(base_districts).drop("geometry")
     in_region, rest = split_region(districts, region)
     wards = clean_wards(base_wards)
-    kept = ward_hierarchy(wards, rest)
-    if value == "area_sqm":
-        kept = _with_area(kept)
+    # For areas, measure before the hierarchy join and drop the polygon, so a
+    # sort-merge join (district table too large to broadcast) never shuffles
+    # polygons; region wards measured here are dropped by the join.
+    kept = ward_hierarchy(_with_area(wards) if value == "area_sqm" else wards, rest)
     region_wards = ward_hierarchy(wards.drop("geometry"), in_region)
     records = clean_city_wards(city_wards)
     if value == "area_sqm":
