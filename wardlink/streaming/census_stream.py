@@ -78,6 +78,74 @@ def current_rows(spark: SparkSession, store_dir: str, key: list[str] | None = No
     return rows.drop("sheet_bucket", "epoch")
 
 
+def _latest_compaction(spark: SparkSession, store_dir: str) -> tuple[int, dict[int, int]] | None:
+    """(generation, {bucket: last epoch it covers}) of the newest finished compaction, if any."""
+    path = f"{store_dir}/compactions"
+    if not exists(spark, path):
+        return None
+    done = spark.read.parquet(path)
+    gen = done.select(F.max("gen")).first()[0]
+    if gen is None:
+        return None
+    covered = {int(r["sheet_bucket"]): int(r["covered_epoch"]) for r in done.filter(F.col("gen") == gen).collect()}
+    return int(gen), covered
+
+
+def raw_rows(spark: SparkSession, store_dir: str, buckets: list[int] | None = None) -> DataFrame:
+    """All raw rows landed so far (copies possible), optionally of some buckets only.
+
+    After a compaction, a bucket's rows are its compacted generation plus the
+    epochs appended after it; both reads are pruned by partition.
+    """
+    raw = spark.read.parquet(f"{store_dir}/raw")
+    if buckets is not None:
+        raw = raw.filter(F.col("sheet_bucket").isin(buckets))
+    latest = _latest_compaction(spark, store_dir)
+    if latest is None:
+        return raw.drop("epoch")
+    gen, covered = latest
+    newer = raw.filter(F.col("epoch") > F.coalesce(F.try_element_at(_epoch_map(covered), F.col("sheet_bucket")), F.lit(-1)))
+    compacted = spark.read.parquet(f"{store_dir}/raw_compacted/gen={gen}")
+    if buckets is not None:
+        compacted = compacted.filter(F.col("sheet_bucket").isin(buckets))
+    return newer.drop("epoch").unionByName(compacted)
+
+
+def _epoch_map(covered: dict[int, int]) -> Column:
+    return F.create_map(*[F.lit(v) for b, e in covered.items() for v in (int(b), int(e))])
+
+
+def compact_raw(spark: SparkSession, store_dir: str) -> int:
+    """Rewrite the raw rows of every bucket, one copy per workbook row, as a new generation.
+
+    Later reads take the generation plus the epochs appended after it, so the
+    number of small files a recompute reads stops growing with the number of
+    micro-batches. Nothing is deleted: older files stay, unread. The
+    generation becomes visible only when its record is written, after its
+    rows. Safe to run beside the stream: epochs appended meanwhile are newer
+    than what the generation covers. Returns the generation number.
+    """
+    latest = _latest_compaction(spark, store_dir)
+    gen = 0 if latest is None else latest[0] + 1
+    raw = spark.read.parquet(f"{store_dir}/raw")
+    # One row per bucket: the last epoch this generation covers.
+    covered = {int(r[0]): int(r[1]) for r in raw.groupBy("sheet_bucket").agg(F.max("epoch")).collect()}
+    if not covered:
+        return gen
+    rows = raw.filter(F.col("epoch") <= F.try_element_at(_epoch_map(covered), F.col("sheet_bucket")))
+    if latest is not None:
+        prev_gen, prev_covered = latest
+        rows = rows.filter(F.col("epoch") > F.coalesce(F.try_element_at(_epoch_map(prev_covered), F.col("sheet_bucket")), F.lit(-1)))
+        rows = rows.drop("epoch").unionByName(spark.read.parquet(f"{store_dir}/raw_compacted/gen={prev_gen}"))
+    else:
+        rows = rows.drop("epoch")
+    one_copy = rows.dropDuplicates(["sheet_bucket", *REPORT_KEY])
+    one_copy.write.mode("errorifexists").partitionBy("sheet_bucket").parquet(f"{store_dir}/raw_compacted/gen={gen}")
+    record = spark.createDataFrame([(b, e, gen) for b, e in covered.items()], "sheet_bucket int, covered_epoch bigint, gen int")
+    record.write.mode("append").partitionBy("gen").parquet(f"{store_dir}/compactions")
+    return gen
+
+
 def _refresh(
     store_dir: str,
     n_buckets: int,
@@ -93,7 +161,7 @@ def _refresh(
         touched = [r[0] for r in tagged.select("sheet_bucket").distinct().collect()]
         if not touched:
             return
-        raw = spark.read.parquet(f"{store_dir}/raw").filter(F.col("sheet_bucket").isin(touched)).drop("epoch")
+        raw = raw_rows(spark, store_dir, touched)
         derived = derive(raw.drop("sheet_bucket"))
         out = derived.withColumn("sheet_bucket", sheet_bucket(n_buckets)).withColumn("epoch", F.lit(epoch).cast("bigint"))
         out.write.mode("append").partitionBy("epoch", "sheet_bucket").parquet(f"{store_dir}/rows")
