@@ -464,3 +464,18 @@ def test_household_density(spark, folder):
                         area_sqm=r["area_sqm"], hh_density=brute.density(h, r["area_sqm"])))
     cols = ["ward_id", "city", "district", "ward", "households", "area_sqm", "hh_density"]
     assert_same_rows(spark_rows(A.household_density(spark, folder)), exp, cols)
+
+
+def test_quarantine_tables(spark, folder):
+    import os
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="run-")
+    problems = spark_rows(Q.write_quarantine(spark, folder, out))
+    for layer, key in Q.LAYER_IDS.items():
+        clean = spark.read.parquet(os.path.join(out, f"{layer}_clean"))
+        failing = spark.read.parquet(os.path.join(out, f"{layer}_quarantine"))
+        ids = {p["id"] for p in problems if p["layer"] == layer}
+        assert {r[key] for r in failing.select(key).collect()} == ids
+        assert clean.count() + failing.count() == len(read_rows(folder, layer))
+        assert not ids & {r[key] for r in clean.select(key).collect()}

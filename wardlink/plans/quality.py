@@ -7,6 +7,7 @@ hidden text defects, broken geometry, colliding name keys and patch coverage.
 
 from __future__ import annotations
 
+import hashlib
 import unicodedata
 
 import pandas as pd
@@ -20,6 +21,8 @@ from wardlink.functions import names as N
 from wardlink.operators.reports import REPORT_KEY, SHEET_KEY, contains_marker, fill_down
 from wardlink.plans import boundaries as B
 from wardlink.plans import census as C
+from wardlink.session import shared_dir
+from wardlink.sources.publish import publish
 from wardlink.sources.tables import Tables
 
 MARKER = rules.SUBTOTAL_MARKER
@@ -205,16 +208,27 @@ def quarantine(df: DataFrame, id_col: str, problems: DataFrame) -> tuple[DataFra
 
 
 def write_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write each layer's clean and failing features apart (`<out>/<layer>/clean|quarantine`)."""
+    """Publish each layer's clean and failing features apart and return the problem list.
+
+    Outputs `<out>/<layer>_clean` and `<out>/<layer>_quarantine` (Parquet,
+    all columns of the layer), each published whole; finished outputs are
+    kept when the job runs again.
+    """
     t = Tables(spark, tables_dir)
     problems = all_geometry_problems(t)
     for layer, id_col in LAYER_IDS.items():
         clean, failing = quarantine(getattr(t, layer), id_col, problems.filter(F.col("layer") == layer))
-        clean.write.mode("errorifexists").parquet(f"{out_dir}/{layer}/clean")
-        failing.write.mode("errorifexists").parquet(f"{out_dir}/{layer}/quarantine")
+        publish(spark, out_dir, f"{layer}_clean", lambda path, df=clean: df.write.parquet(path))
+        publish(spark, out_dir, f"{layer}_quarantine", lambda path, df=failing: df.write.parquet(path))
     return problems
 
 
+def quarantine_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Stable folder for a table folder's quarantine outputs, under the shared folder."""
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_dir(spark)}/wardlink-quarantine-{digest}"
+
+
 def bounding_boxes(base_districts: DataFrame, base_wards: DataFrame) -> DataFrame:
     """Bounding box of every base district and ward."""
     d = base_districts.select(F.lit("district").alias("level"), F.col("gid_2").alias("id"), G.bbox("geometry").alias("b"))
@@ -324,8 +338,12 @@ def label_hygiene(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geometry_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Null, empty, unclosed, short, non-finite or zero-area geometry in all four layers."""
-    return all_geometry_problems(Tables(spark, tables_dir))
+    """Null, empty, unclosed, short, non-finite or zero-area geometry in all four layers.
+
+    The failing features are also kept apart from the clean ones, as
+    quarantine tables under the shared folder (see `write_quarantine`).
+    """
+    return write_quarantine(spark, tables_dir, quarantine_dir(spark, tables_dir))
 
 
 def boundary_bbox(spark: SparkSession, tables_dir: str) -> DataFrame:
