@@ -202,7 +202,10 @@ def link_first_non_null(
     p = p.withColumn("_later_areas", F.collect_set(F.when(~area_null & later, area)).over(w))
 
     outcome = T.StructType([T.StructField("id", T.StringType()), T.StructField("area", T.DoubleType())])
-    one = lambda i, a: F.array(F.struct(i.cast("string").alias("id"), a.cast("double").alias("area")))
+
+    def one(i: Column, a: Column) -> Column:
+        return F.array(F.struct(i.cast("string").alias("id"), a.cast("double").alias("area")))
+
     borrowed = F.transform(F.col("_later_areas"), lambda a: F.struct(F.col(id_col).cast("string").alias("id"), a.alias("area")))
     with_null = F.when(reach(n + 1), F.concat(borrowed, one(F.col(id_col), F.lit(None)))).otherwise(borrowed)
     is_best = F.col("_tier") == best
