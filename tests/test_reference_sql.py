@@ -18,6 +18,7 @@ CASES = {
     "boundary_bbox": (Q.boundary_bbox, Q.BOUNDARY_BBOX_SQL),
     "report_row_audit": (Q.report_row_audit, Q.REPORT_ROW_AUDIT_SQL),
     "subtotal_consistency": (Q.subtotal_consistency, Q.SUBTOTAL_CONSISTENCY_SQL),
+    "label_hygiene": (Q.label_hygiene, Q.LABEL_HYGIENE_SQL),
 }
 
 

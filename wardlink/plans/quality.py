@@ -472,3 +472,34 @@ SELECT s.source_file, s.sheet, s.row_no, s.level, s.measure, s.value AS reported
 FROM measures s
 WHERE s.level IS NOT NULL
 """
+
+
+def _label_cells_sql(table: str, columns: list[str]) -> str:
+    cells = " UNION ALL ".join(f"SELECT {c} AS label FROM rows_{table}" for c in columns)
+    return f"rows_{table} AS (SELECT DISTINCT ON (source_file, sheet, row_no) * FROM {table}), cells_{table} AS ({cells})"
+
+
+LABEL_HYGIENE_SQL = f"""
+WITH {_label_cells_sql("census_population", ["province", "district", "ward"])},
+     {_label_cells_sql("census_ages", ["province", "district"])},
+     {_label_cells_sql("census_households", ["province", "district", "ward"])},
+cells AS (
+    SELECT label FROM cells_census_population
+    UNION ALL SELECT label FROM cells_census_ages
+    UNION ALL SELECT label FROM cells_census_households
+), counted AS (
+    SELECT label, count(*) AS n_cells FROM cells
+    WHERE label IS NOT NULL AND NOT contains(label, '{MARKER}')
+    GROUP BY label
+), flagged AS (
+    SELECT label, n_cells,
+           nfc_normalize(label) <> label AS not_nfc,
+           contains(label, chr(160)) AS nbsp,
+           contains(label, '  ') AS double_space,
+           (starts_with(label, ' ') OR ends_with(label, ' ') OR starts_with(label, chr(160)) OR ends_with(label, chr(160))) AS edge_space,
+           CAST(length(label) AS INTEGER) AS length
+    FROM counted
+)
+SELECT * FROM flagged
+WHERE not_nfc OR nbsp OR double_space OR edge_space OR length > 100
+"""
