@@ -64,3 +64,19 @@ def test_no_python_evaluation_in_name_plan(spark):
     )
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_ascii_key_folds_every_vietnamese_letter(spark):
+    import unicodedata
+
+    bases = "aăâeêioôơuưy"
+    tones = ["", "̀", "́", "̉", "̃", "̣"]
+    letters = [unicodedata.normalize("NFC", b + t) for b in bases for t in tones] + ["đ"]
+    letters += [x.upper() for x in letters]
+    words = letters + [unicodedata.normalize("NFD", x) for x in letters]
+    got = values(one_col(spark, words), N.ascii_key("s"))
+    expected = []
+    for w in words:
+        plain = "".join(c for c in unicodedata.normalize("NFD", w.replace("đ", "d").replace("Đ", "D")) if not unicodedata.combining(c))
+        expected.append(plain.lower())
+    assert got == expected and all(len(k) == 1 and k.isascii() for k in got)
