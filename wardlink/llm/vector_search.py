@@ -102,6 +102,8 @@ def search_blocks(frames: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
     now, best = None, None
     for frame in frames:
         for row in frame.itertuples(index=False):
+            if row.width != row.candidate_width:
+                continue
             if now != (row.width, row.query_ids, row.query_components):
                 if best:
                     yield rows(best)
@@ -129,8 +131,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, scale: float = 64.0
     ours = blocks(queries.dropDuplicates(["id"]), block // 2).select("width", F.col("n").alias("query_n"), F.col("ids").alias("query_ids"), F.col("components").alias("query_components"))
     theirs = blocks(candidates, block).withColumnRenamed("width", "candidate_width")
     tasks = spark.sparkContext.defaultParallelism
-    met = ours.repartition(tasks).crossJoin(theirs).where("width = candidate_width")
-    found = met.mapInPandas(lambda frames: search_blocks(frames, k), "query_id long, vec_id long, score long")
+    found = ours.repartition(tasks).crossJoin(theirs).mapInPandas(lambda frames: search_blocks(frames, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
