@@ -117,7 +117,7 @@ def train(labelled: DataFrame, key: str = "doc_id", per_language: int = 500, siz
     family = F.create_map(*[F.lit(x) for pair in family_of.items() for x in pair])[F.col("lang")]
     chosen = labelled.where(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000)
     rows = chosen.select("text", "lang").mapInPandas(featurise, "lang string, trigrams array<double>")
-    rows = rows.select("lang", family.alias("family"), array_to_vector("trigrams").alias("features")).coalesce(4).persist()
+    rows = rows.select("lang", family.alias("family"), array_to_vector("trigrams").alias("features")).repartition(4).persist()
     try:
         members: dict[str, list[str]] = {}
         for row in sorted(rows.select("lang", "family").distinct().collect()):
