@@ -39,6 +39,7 @@ def check_round_trip(documents, pieces, length):
 
 def test_words_encode_as_whole_texts():
     texts = ["Hello, WORLD!!  it's\n\n\tfine... ", "", " ", "É é İ Σίσυφος ΣΑΣ <|endoftext|> a<|startoftext|>b", "x y z\x1cq a\r\nb", "́a ́ café ½² 123,45 don'T", "-- %%% a_b 字符 한국 " * 30]
+    texts += [a + b + c for a in ("Straße", "ÉTÉ", "ªº", "µm", "K", "ÿ", "İi", "ſ", "x÷y", "it's") for b in ("", ".", "..", "!?", "'S") for c in ("", " b", "\u0301", "1")]
     assert [np.frombuffer(x, "<u4").tolist() for x in WordTokenizer(VOCABULARY).encode(texts)] == [x[:-1] for x in whole_encodings(texts)]
 
 

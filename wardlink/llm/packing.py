@@ -11,6 +11,7 @@ windows and partitions without a task that sees them all.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,25 +33,49 @@ SMALL = 1 / 1024
 ID_BYTES = 4
 
 
-class WordTokenizer:
-    """Token ids as little-endian 32-bit numbers, with the ids of frequent words kept.
+#: A word of common Latin letters, and one mark after it; the tokenizer splits these two apart.
+PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,;:!?]?)")
+
 
-    For tokenizers whose pieces never reach over white space, the ids of a text
-    are those of its blank-separated parts in a row.
+class WordIds(dict):
+    """Token ids by word, as little-endian 32-bit numbers, found when first asked for.
+
+    For tokenizers that lower their text and whose pieces never reach over white
+    space or from letters to marks. Words of common letters skip the steps that
+    would not change them and go straight to the tokenizer's merge rules.
     """
 
+    def __init__(self, path: str) -> None:
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        letters = "".join(c for c in map(chr, range(0x61, 0x100)) if PLAIN_WORD.fullmatch(c))
+        self.spelled = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
+
+    def __missing__(self, word: str) -> bytes:
+        if plain := PLAIN_WORD.fullmatch(word):
+            if plain[2] and plain[1]:
+                ids = self[plain[1]] + self[plain[2]]
+            else:
+                ids = array("I", [t.id for t in self.model.tokenize(word.translate(self.spelled))]).tobytes()
+        elif PLAIN_WORD.fullmatch(lower := word.lower()) and lower != word:
+            ids = self[lower]
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+
+class WordTokenizer:
+    """Encodes texts word by word and keeps the ids of up to about `most_kept` words."""
+
     def __init__(self, path: str, most_kept: int = 800_000) -> None:
-        self.tokenizer, self.most_kept = Tokenizer.from_file(path), most_kept
-        self.kept: dict[str, bytes] = {}
+        self.ids, self.most_kept = WordIds(path), most_kept
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.kept) > self.most_kept:
-            self.kept.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self.kept))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.kept[word] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.kept.__getitem__, words)) for words in split]
+        if len(self.ids) > self.most_kept:
+            self.ids.clear()
+        return [b"".join(map(self.ids.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
 
 
 @lru_cache(maxsize=1)
