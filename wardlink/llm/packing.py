@@ -33,8 +33,8 @@ SMALL = 1 / 1024
 ID_BYTES = 4
 
 
-#: A word of common Latin letters, and one mark after it; the tokenizer splits these two apart.
-PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,;:!?]?)")
+#: A word of common Latin letters, and the marks after it; the tokenizer splits these two apart.
+PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 class WordIds(dict):
@@ -54,7 +54,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if plain := PLAIN_WORD.fullmatch(word):
-            if plain[2] and plain[1]:
+            if plain[2]:
                 ids = self[plain[1]] + self[plain[2]]
             else:
                 ids = array("I", [t.id for t in self.model.tokenize(word.translate(self.spelled))]).tobytes()
@@ -91,10 +91,10 @@ def tokenize(frames: Iterator[pd.DataFrame], path: str) -> Iterator[pd.DataFrame
         for k in range(0, len(frame), 256):
             part = frame.iloc[k : k + 256].copy()
             part["ids"] = [ids + end for ids in tokenizer.encode(part.pop("text").tolist())]
-            starts = []
-            for source, ids in zip(part["source"], part["ids"]):
+            part["tokens"], starts = part["ids"].map(len) // ID_BYTES, []
+            for source, tokens in zip(part["source"], part["tokens"]):
                 starts.append(sent.get(source, 0))
-                sent[source] = starts[-1] + len(ids) // ID_BYTES
+                sent[source] = starts[-1] + tokens
             part["part"], part["start"] = TaskContext.get().partitionId(), starts
             yield part
 
@@ -171,12 +171,12 @@ def pack(documents: DataFrame, tokenizer_path: str, key: str = "doc_id", length:
     spark = documents.sparkSession
     kind = documents.schema[key].dataType
     rows = documents.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source"))
-    schema = T.StructType([T.StructField("key", kind), T.StructField("source", T.StringType()), T.StructField("ids", T.BinaryType()), T.StructField("part", T.LongType()), T.StructField("start", T.LongType())])
+    schema = T.StructType([T.StructField("key", kind), T.StructField("source", T.StringType()), T.StructField("ids", T.BinaryType()), T.StructField("tokens", T.LongType()), T.StructField("part", T.LongType()), T.StructField("start", T.LongType())])
     stored = new_scratch_path(spark, "tokens")
-    rows.mapInPandas(lambda frames: tokenize(frames, tokenizer_path), schema).write.option("compression", "zstd").parquet(stored)
+    rows.mapInPandas(lambda frames: tokenize(frames, tokenizer_path), schema).write.parquet(stored)
     tokens = spark.read.parquet(stored)
 
-    parts = tokens.groupBy("source", "part").agg(F.sum(F.octet_length("ids") / ID_BYTES).cast("long").alias("n"))
+    parts = tokens.groupBy("source", "part").agg(F.sum("tokens").alias("n"))
     totals = parts.groupBy("source").agg(F.sum("n").alias("n"))
     everything = totals.agg(F.sum("n")).first()[0] or 0
     # At most 1 / SMALL rows.
