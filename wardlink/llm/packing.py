@@ -69,13 +69,15 @@ class WordIds(dict):
 class WordTokenizer:
     """Encodes texts word by word and keeps the ids of up to about `most_kept` words."""
 
-    def __init__(self, path: str, most_kept: int = 800_000) -> None:
+    def __init__(self, path: str, most_kept: int = 650_000) -> None:
         self.ids, self.most_kept = WordIds(path), most_kept
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.ids) > self.most_kept:
             self.ids.clear()
-        return [b"".join(map(self.ids.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
+        # Lowering ASCII is what the tokenizer does, unless the text names a special token.
+        lower = (text.lower() if text.isascii() and "<|" not in text else text for text in texts)
+        return [b"".join(map(self.ids.__getitem__, text.replace("\n", " ").split(" "))) for text in lower]
 
 
 @lru_cache(maxsize=1)
