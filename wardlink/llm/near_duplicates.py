@@ -156,13 +156,13 @@ def connect(edges: DataFrame) -> DataFrame:
         edges = state.select("child", "parent")
 
 
-def likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows whose text_key is in `wanted`, and few others, without a shuffle.
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Rows whose `key` is in `wanted`, and few others, without a shuffle of `rows`.
 
     The wanted keys are marked in a bitmap of 2**22 bits. It is half a megabyte
     at any input size; a fuller one only lets more rows pass.
     """
-    spot = lambda: F.xxhash64("text_key").bitwiseAND(F.lit(2**22 - 1)) + 1
+    spot = lambda: F.xxhash64(key).bitwiseAND(F.lit(2**22 - 1)) + 1
     bitmap = wanted.groupBy(F.bitmap_bucket_number(spot()).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot())).alias("bits"))
     rows = rows.withColumns({"bucket": F.bitmap_bucket_number(spot()), "at": F.bitmap_bit_position(spot()).cast("int")})
     marked = F.expr("(shiftright(CAST(conv(hex(substring(bits, at div 8 + 1, 1)), 16, 10) AS INT), at % 8) & 1) = 1")
@@ -212,7 +212,7 @@ def join_texts(documents: DataFrame, key: str = "doc_id", threshold: float = 0.8
     near = save(grouped(members).mapInPandas(lambda frames: find_near(frames, threshold), members.schema), "near")
 
     wanted = save(near.select("text_key").distinct(), "near-texts")
-    sets = likely_among(named.select("text_key", "text"), wanted).join(wanted, "text_key").dropDuplicates(["text_key"]).mapInPandas(shingle_sets, "text_key binary, shingles binary")
+    sets = likely_among(named.select("text_key", "text"), wanted, "text_key").join(wanted, "text_key").dropDuplicates(["text_key"]).mapInPandas(shingle_sets, "text_key binary, shingles binary")
     compared = grouped(near.join(save(sets, "shingles"), "text_key")).mapInPandas(lambda frames: compare(frames, threshold), "text_key binary, links long, head binary")
     linked = save(compared, "links")
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlink.llm.language import held_out
-from wardlink.llm.near_duplicates import save
+from wardlink.llm.near_duplicates import likely_among, save
 
 ORDER, BITS = 4, 5
 GRAMS, LETTERS = 1 << (ORDER * BITS), 1 << BITS
@@ -133,6 +133,7 @@ def score_documents(spark: SparkSession, tables_dir: str, least: float = 0.7) ->
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     held = held_out("doc_id", 3, 1)
-    model = train(documents, save(documents.where(~held).join(labels, "doc_id").select("text", "toxic"), "labelled-texts"))
+    texts = likely_among(documents.where(~held).select("doc_id", "text"), labels, "doc_id")
+    model = train(documents, save(texts.join(labels, "doc_id").select("text", "toxic"), "labelled-texts"))
     scored = documents.select("doc_id", held.alias("held_out"), toxicity(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
