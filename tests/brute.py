@@ -9,6 +9,9 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import defaultdict
+from functools import lru_cache
+
+import duckdb
 
 from wardlink import rules
 
@@ -16,22 +19,26 @@ MARKER = rules.SUBTOTAL_MARKER
 REGION = rules.PATCH_REGION
 
 
-def strip_title(name, keys):
-    if name is None:
-        return None
-    for k in keys:
-        if name.lower().startswith(k):
-            return name[len(k):].strip()
-    return name
+@lru_cache(maxsize=None)
+def title_rule(label, titles):
+    """Number of the first of `titles` that begins the label, found by joining both in SQL; None if none does."""
+    found = duckdb.execute(
+        "SELECT t.n FROM (SELECT unnest(?) AS title, generate_subscripts(?, 1) - 1 AS n) t WHERE starts_with(lower(?), t.title) ORDER BY t.n LIMIT 1",
+        [list(titles), list(titles), label],
+    ).fetchone()
+    return found and found[0]
 
 
-def canonical_title(t):
-    if t is None:
-        return None
-    for k, v in rules.TITLE_RULES:
-        if t.lower().startswith(k):
-            return v
-    return t
+def untitled(label, titles=tuple(k for k, _ in rules.TITLE_RULES)):
+    """The label without its title."""
+    rule = title_rule(label, tuple(titles))
+    return label if rule is None else label[len(titles[rule]) :].strip()
+
+
+def title_of(label):
+    """The canonical form of the label's title; the label itself if it has none."""
+    rule = title_rule(label, tuple(k for k, _ in rules.TITLE_RULES))
+    return label if rule is None else rules.TITLE_RULES[rule][1]
 
 
 def ascii_key(s):
@@ -51,18 +58,15 @@ def canonical_number(s):
     return s
 
 
-TITLE_KEYS = [k for k, _ in rules.TITLE_RULES]
-
-
 def clean_districts(rows):
     out = []
     for r in rows:
         d = r["name_2"]
         if d is not None:
             d = d.split("(")[0]
-            d = strip_title(d, TITLE_KEYS)
+            d = untitled(d)
             d = rules.DISTRICT_NAME_FIXES.get(d, d)
-        t = canonical_title(r["type_2"])
+        t = title_of(r["type_2"])
         out.append(
             dict(
                 city=r["name_1"], city_en=ascii_key(r["name_1"]), dist_id=r["gid_2"], district=d, dist_title=t,
@@ -78,11 +82,11 @@ def clean_wards(rows):
         w = r["name_3"]
         if w is not None:
             w = w.split("(")[0]
-            w = strip_title(w, TITLE_KEYS)
+            w = untitled(w)
             w = rules.WARD_NAME_FIXES.get(w, w)
         if r["gid_3"] in rules.WARD_NAME_BY_ID:
             w = rules.WARD_NAME_BY_ID[r["gid_3"]]
-        t = canonical_title(r["type_3"])
+        t = title_of(r["type_3"])
         out.append(
             dict(dist_id=r["gid_2"], ward_id=r["gid_3"], ward=w, ward_title=t, ward_en=ascii_key(w),
                  ward_title_en=ascii_key(t), geometry=r["geometry"])
@@ -110,7 +114,7 @@ def english_key(s, word):
     if s is None:
         return None
     s = s.replace(word[0], word[1]).lower().replace(" ", "")
-    return strip_title(s, rules.ASCII_TITLES)
+    return untitled(s, rules.ASCII_TITLES)
 
 
 def patch(base, records, keys):
@@ -273,8 +277,8 @@ def normalize(rows, levels):
                 name = title = None
             else:
                 s = s.replace(" ", "")
-                name = canonical_number(strip_title(s, TITLE_KEYS))
-                title = canonical_title(s)
+                name = canonical_number(untitled(s))
+                title = title_of(s)
             p = PREFIX[lv]
             r[lv] = name
             r[f"{p}_title"] = title

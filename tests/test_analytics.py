@@ -210,7 +210,7 @@ def test_title_vocabulary(spark, folder):
     exp = []
     for level, table, col in (("district", "base_districts", "type_2"), ("ward", "base_wards", "type_3")):
         for raw, n in Counter(r[col] for r in read_rows(folder, table)).items():
-            exp.append(dict(level=level, raw_title=raw, canonical=brute.canonical_title(raw), n_units=n))
+            exp.append(dict(level=level, raw_title=raw, canonical=brute.title_of(raw), n_units=n))
     assert_same_rows(spark_rows(Q.title_vocabulary(spark, folder)), exp, ["level", "raw_title", "canonical", "n_units"])
 
 

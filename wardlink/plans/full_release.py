@@ -9,7 +9,6 @@ and builds only the missing ones.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -20,9 +19,11 @@ from wardlink.plans import census as C
 from wardlink.plans import releases as R
 from wardlink.session import shared_dir
 from wardlink.sources import geojson
-from wardlink.sources.publish import publish, read_csv, write_csv
+from wardlink.sources.publish import input_version, publish, read_csv, write_csv
 from wardlink.sources.tables import Tables
 
+INPUTS = ("base_districts", "base_wards", "city_districts", "city_wards", "census_population", "census_ages", "census_households")
+
 OUTPUTS = [
     ("district_boundaries", "geojson"),
     ("ward_boundaries", "geojson"),
@@ -86,9 +87,8 @@ def run_release(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
 
 
 def release_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Stable output folder for a table folder, under the shared folder, so a rerun resumes it."""
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/wardlink-release-{digest}"
+    """Output folder for the present input tables, under the shared folder: a rerun resumes it, changed inputs get a new one."""
+    return f"{shared_dir(spark)}/wardlink-release-{input_version(spark, tables_dir, INPUTS)}"
 
 
 def full_release(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ hidden text defects, broken geometry, colliding name keys and patch coverage.
 
 from __future__ import annotations
 
-import hashlib
 import unicodedata
 
 import pandas as pd
@@ -22,7 +21,7 @@ from wardlink.operators.reports import REPORT_KEY, SHEET_KEY, contains_marker, f
 from wardlink.plans import boundaries as B
 from wardlink.plans import census as C
 from wardlink.session import shared_dir
-from wardlink.sources.publish import publish
+from wardlink.sources.publish import input_version, publish
 from wardlink.sources.tables import Tables
 
 MARKER = rules.SUBTOTAL_MARKER
@@ -224,9 +223,8 @@ def write_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
 
 
 def quarantine_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Stable folder for a table folder's quarantine outputs, under the shared folder."""
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/wardlink-quarantine-{digest}"
+    """Folder for the quarantine outputs of the present boundary layers, under the shared folder."""
+    return f"{shared_dir(spark)}/wardlink-quarantine-{input_version(spark, tables_dir, tuple(LAYER_IDS))}"
 
 
 def bounding_boxes(base_districts: DataFrame, base_wards: DataFrame) -> DataFrame:

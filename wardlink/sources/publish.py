@@ -9,11 +9,15 @@ readers skip.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlink import rules
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -31,6 +35,24 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def input_version(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]) -> str:
+    """Short name for the present state of the input tables and of the rule data.
+
+    It changes when a file of a table is added, removed or rewritten (path, size
+    and modification time), so outputs made from other inputs are not taken for finished ones.
+    """
+    state = [tables_dir.rstrip("/"), inspect.getsource(rules)]
+    for table in tables:
+        fs, path = _fs(spark, f"{tables_dir.rstrip('/')}/{table}.parquet")
+        files = fs.listFiles(path, True)
+        found = []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        state += sorted(found)
+    return hashlib.sha1("\n".join(state).encode("utf-8")).hexdigest()[:16]
+
+
 def publish(spark: SparkSession, out_dir: str, name: str, write: Callable[[str], None]) -> tuple[str, bool]:
     """Run `write(staging_path)` and move the finished folder to `<out_dir>/<name>`.
 
@@ -57,9 +79,10 @@ def publish(spark: SparkSession, out_dir: str, name: str, write: Callable[[str],
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header line in every part file, columns in DataFrame order, UTF-8."""
-    df.write.mode(mode).option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode(mode).options(**keep).option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read CSV written by `write_csv` with an explicit schema."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    """Read CSV written by `write_csv` with an explicit schema; an empty string comes back as null."""
+    return spark.read.schema(schema).option("multiLine", True).option("header", True).option("escape", '"').csv(path)

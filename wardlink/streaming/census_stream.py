@@ -266,7 +266,7 @@ def arrival_keys(streams: dict[str, DataFrame]) -> DataFrame:
             "source_file",
             "sheet",
             "row_no",
-            F.to_date("file_time").alias("arrival_day"),
+            F.expr("date_add(DATE'1970-01-01', CAST(floor(unix_micros(file_time) / 86400000000) AS INT))").alias("arrival_day"),
         )
         out = keys if out is None else out.unionByName(keys)
     return out
@@ -294,7 +294,7 @@ def start_arrival_streams(
     every micro-batch appends the complete count table as a new version.
     """
     queries = []
-    for kind, key in (("rows", ["report", "source_file", "sheet", "row_no"]), ("files", ["report", "source_file", "sheet", "arrival_day"])):
+    for kind, key in (("rows", ["report", "source_file", "sheet", "row_no", "arrival_day"]), ("files", ["report", "source_file", "sheet", "arrival_day"])):
         streams = {}
         for report, path in landing_dirs.items():
             reader = spark.readStream.schema(schemas[report])
