@@ -78,7 +78,7 @@ def find_inner_segments(segments: DataFrame) -> DataFrame:
     """
     spark, magic = segments.sparkSession, len(MAGIC)
     in_file = Window.partitionBy("file").orderBy("part", "place")
-    content = F.expr(f"try_cast({{}} as long)".format("length_field"))
+    content = F.expr("try_cast(length_field as long)")
     spots = segments.select("file", "part", "place", F.octet_length("value").alias("size"), header(F.col("value"), "Content-Length").alias("length_field"), F.octet_length(F.substring_index("value", BLANK_LINE, 1)).alias("head"))
     spots = spots.withColumn("start", F.sum(F.col("size") + magic).over(in_file) - F.col("size") - 2 * magic)
     spots = spots.withColumn("next", F.when(F.col("start") >= 0, F.col("start") + magic + F.col("head") + len(BLANK_LINE) + content + len(BLANK_LINE)))
@@ -122,7 +122,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         whole = whole.union(parts.select(F.array_join("parts.value", MAGIC)))
 
     record = F.col("value")
-    block = F.expr(f"substring(value, instr(value, '{BLANK_LINE}') + 4)".replace("\r", "\\r").replace("\n", "\\n"))
+    block = F.expr("substring(value, instr(value, '\\r\\n\\r\\n') + 4)")
     records = whole.select(
         header(record, "WARC-Type").alias("record_type"),
         header(record, "WARC-Record-ID").alias("record_id"),
