@@ -42,9 +42,8 @@ def fill_down(
     are copies of one report row).
 
     Copies are removed first with map-side partial de-duplication, so a file
-    delivered many times cannot pile its copies into one task; the distinct
-    rows are then shuffled once on (group, bucket), which serves the in-bucket
-    fill and the bucket summaries. Each bucket holds at most `bucket_rows`
+    delivered many times cannot pile its copies into one task. The in-bucket
+    fill and the bucket summaries each shuffle the distinct rows. Each bucket holds at most `bucket_rows`
     rows, however large its sheet; only the small summary is shuffled again.
     """
     group_cols = list(group_cols)
