@@ -473,8 +473,8 @@ def test_quarantine_tables(spark, folder):
     out = tempfile.mkdtemp(prefix="run-")
     problems = spark_rows(Q.write_quarantine(spark, folder, out))
     for layer, key in Q.LAYER_IDS.items():
-        clean = spark.read.parquet(os.path.join(out, f"{layer}_clean"))
-        failing = spark.read.parquet(os.path.join(out, f"{layer}_quarantine"))
+        stored = spark.read.parquet(os.path.join(out, layer))
+        clean, failing = stored.where("failing = 'false'"), stored.where("failing = 'true'")
         ids = {p["id"] for p in problems if p["layer"] == layer}
         assert {r[key] for r in failing.select(key).collect()} == ids
         assert clean.count() + failing.count() == len(read_rows(folder, layer))

@@ -42,25 +42,25 @@ def fill_down(
     are copies of one report row).
 
     Copies are removed first with map-side partial de-duplication, so a file
-    delivered many times cannot pile its copies into one task. The in-bucket
-    fill and the bucket summaries each shuffle the distinct rows. Each bucket holds at most `bucket_rows`
-    rows, however large its sheet; only the small summary is shuffled again.
+    delivered many times cannot pile its copies into one task. Each bucket holds
+    at most `bucket_rows` rows, however large its sheet. The labels carried from
+    bucket to bucket come from a second look at the label columns alone, which
+    each task sums up to one row per bucket before anything is shuffled.
     """
     group_cols = list(group_cols)
     bucketed = df.withColumn(_BUCKET, F.floor(F.col(order_col) / F.lit(bucket_rows)))
     part = group_cols + [_BUCKET]
-    if dedupe:
-        bucketed = bucketed.dropDuplicates(part + [order_col])
-    bucketed = bucketed.repartition(*[F.col(c) for c in part])
+    rows = bucketed.dropDuplicates(part + [order_col]) if dedupe else bucketed
 
     in_bucket = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = bucketed.select(
+    filled = rows.select(
         *[F.col(c) for c in bucketed.columns if c not in columns],
         *[F.last(c, ignorenulls=True).over(in_bucket).alias(f"_in_{c}") for c in columns],
     )
 
     # Last non-null value of each column in each bucket, then the carry into
-    # each bucket from all earlier buckets of the same group.
+    # each bucket from all earlier buckets of the same group. Copies of a row
+    # do not change a maximum, so they need not be removed here.
     last_in_bucket = bucketed.groupBy(*part).agg(
         *[F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(order_col).alias("o"), F.col(c).alias("v")))).alias(c) for c in columns]
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from wardlink import rules
 from wardlink.functions import names as N
 from wardlink.operators.ids import dense_ids
 from wardlink.operators.reports import REPORT_KEY, flatten_report, sum_bands
+from wardlink.session import shared_dir
 from wardlink.sources.tables import Tables
 
 AGE_BANDS = [f"{b:02d}" for b in range(0, 90, 5)]
@@ -130,11 +132,19 @@ def household_rows(census_households: DataFrame) -> DataFrame:
 
 
 def group_ids(flat_population: DataFrame) -> DataFrame:
-    """Dense district and ward numbers (0..n-1 in sorted key order) over fixed census labels."""
-    fixed = fix_labels(flat_population, ["city", "district", "ward"]).select(*REPORT_KEY, "city", "district", "ward")
-    with_dist = dense_ids(fixed, ["city", "district"], "dist_id_pop")
-    with_ward = dense_ids(with_dist, ["city", "district", "ward"], "ward_id_pop")
-    return with_ward.select(*REPORT_KEY, "city", "district", "ward", "dist_id_pop", "ward_id_pop")
+    """Dense district and ward numbers (0..n-1 in sorted key order) over fixed census labels.
+
+    Both numbers are derived from one stored table of the distinct labels, which
+    is then joined to the rows once.
+    """
+    labels = ["city", "district", "ward"]
+    fixed = fix_labels(flat_population, labels).select(*REPORT_KEY, *labels)
+    shared_dir(fixed.sparkSession)
+    places = fixed.select(*labels).distinct().checkpoint()
+    numbered = dense_ids(dense_ids(places, labels[:2], "dist_id_pop"), labels, "ward_id_pop")
+    numbered = numbered.withColumnsRenamed({c: f"of_{c}" for c in labels})
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in labels])
+    return fixed.join(numbered, same).select(*REPORT_KEY, *labels, "dist_id_pop", "ward_id_pop")
 
 
 # Jobs of (spark, tables_dir) -------------------------------------------------

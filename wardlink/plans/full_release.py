@@ -17,7 +17,7 @@ from wardlink.functions import geometry as G
 from wardlink.plans import boundaries as B
 from wardlink.plans import census as C
 from wardlink.plans import releases as R
-from wardlink.session import shared_dir
+from wardlink.session import new_scratch_path, shared_dir
 from wardlink.sources import geojson
 from wardlink.sources.publish import input_version, publish, read_csv, write_csv
 from wardlink.sources.tables import Tables
@@ -94,3 +94,42 @@ def release_dir(spark: SparkSession, tables_dir: str) -> str:
 def full_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build both boundary outputs, then the three census outputs from them; safe to rerun after a stop."""
     return run_release(spark, tables_dir, release_dir(spark, tables_dir))
+
+
+# Single outputs: each job writes its table and returns the rows as they were written. ----------
+
+
+def _write_features(rows: DataFrame, path: str) -> DataFrame:
+    geojson.write_geojson(rows, path)
+    properties = [c for c in rows.columns if c != "geometry"]
+    return geojson.read_geojson(rows.sparkSession, path, properties, one_feature_per_line=True)
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
+    write_csv(rows, path)
+    return read_csv(rows.sparkSession, path, rows.schema)
+
+
+def write_district_boundaries(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the published district boundaries as GeoJSON to `path`, by default a new folder under the shared one."""
+    return _write_features(B.district_boundaries_job(spark, tables_dir), path or new_scratch_path(spark, "district-boundaries"))
+
+
+def write_ward_boundaries(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the published ward boundaries as GeoJSON to `path`, by default a new folder under the shared one."""
+    return _write_features(B.ward_boundaries_job(spark, tables_dir), path or new_scratch_path(spark, "ward-boundaries"))
+
+
+def write_ward_population(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the published ward population as CSV to `path`, by default a new folder under the shared one."""
+    return _write_table(R.ward_population_release(spark, tables_dir), path or new_scratch_path(spark, "ward-population"))
+
+
+def write_youth_population(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the published district youth population as CSV to `path`, by default a new folder under the shared one."""
+    return _write_table(R.district_youth_release(spark, tables_dir), path or new_scratch_path(spark, "youth-population"))
+
+
+def write_household_sizes(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the published ward household table as CSV to `path`, by default a new folder under the shared one."""
+    return _write_table(R.ward_household_release(spark, tables_dir), path or new_scratch_path(spark, "household-sizes"))

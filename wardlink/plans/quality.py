@@ -8,6 +8,7 @@ hidden text defects, broken geometry, colliding name keys and patch coverage.
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -174,52 +175,41 @@ def label_defects(tables: list[DataFrame], level_cols=("province", "district", "
     return flagged.filter(keep).select("label", "n_cells", "not_nfc", "nbsp", "double_space", "edge_space", "length")
 
 
-def geometry_problems(layer: str, df: DataFrame, id_col: str) -> DataFrame:
-    """(layer, id, problem, n_rings) for every problem of every feature; clean features give no rows."""
-    v = df.select(F.col(id_col).alias("id"), G.validity("geometry").alias("v"))
+def with_problems(df: DataFrame) -> DataFrame:
+    """Add `problems` to each feature: an array of (problem, n_rings), empty for a clean one."""
+    rings = lambda name, found, n=F.lit(1): F.when(found, F.struct(F.lit(name).alias("problem"), n.cast("bigint").alias("n_rings")))
+    several = lambda name, n: rings(name, n > 0, n)
+    v = F.col("_validity")
     problems = F.array(
-        F.when(F.col("v.is_null"), F.struct(F.lit("null").alias("problem"), F.lit(1).cast("bigint").alias("n_rings"))),
-        F.when(F.col("v.is_empty"), F.struct(F.lit("empty").alias("problem"), F.lit(1).cast("bigint").alias("n_rings"))),
-        F.when(F.col("v.short_rings") > 0, F.struct(F.lit("short_ring").alias("problem"), F.col("v.short_rings").cast("bigint").alias("n_rings"))),
-        F.when(F.col("v.open_rings") > 0, F.struct(F.lit("open_ring").alias("problem"), F.col("v.open_rings").cast("bigint").alias("n_rings"))),
-        F.when(F.col("v.bad_rings") > 0, F.struct(F.lit("bad_number").alias("problem"), F.col("v.bad_rings").cast("bigint").alias("n_rings"))),
-        F.when(F.col("v.zero_area"), F.struct(F.lit("zero_area").alias("problem"), F.lit(1).cast("bigint").alias("n_rings"))),
+        rings("null", v["is_null"]),
+        rings("empty", v["is_empty"]),
+        several("short_ring", v["short_rings"]),
+        several("open_ring", v["open_rings"]),
+        several("bad_number", v["bad_rings"]),
+        rings("zero_area", v["zero_area"]),
     )
-    flat = v.select("id", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("p"))
-    return flat.select(F.lit(layer).alias("layer"), "id", "p.problem", "p.n_rings")
+    return df.withColumn("_validity", G.validity("geometry")).withColumn("problems", F.array_compact(problems)).drop("_validity")
 
 
 LAYER_IDS = {"base_districts": "gid_2", "base_wards": "gid_3", "city_districts": "dist_id", "city_wards": "com_id"}
 
 
-def all_geometry_problems(t: Tables) -> DataFrame:
-    out = None
-    for layer, id_col in LAYER_IDS.items():
-        p = geometry_problems(layer, getattr(t, layer), id_col)
-        out = p if out is None else out.unionByName(p)
-    return out
-
-
-def quarantine(df: DataFrame, id_col: str, problems: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a layer into (clean features, failing features) by its problem rows."""
-    failing_ids = problems.select(F.col("id").alias(id_col)).distinct()
-    return df.join(failing_ids, id_col, "left_anti"), df.join(failing_ids, id_col, "left_semi")
-
-
 def write_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Publish each layer's clean and failing features apart and return the problem list.
+    """Publish each layer with its failing features apart from the clean ones and return the problem list.
 
-    Outputs `<out>/<layer>_clean` and `<out>/<layer>_quarantine` (Parquet,
-    all columns of the layer), each published whole; finished outputs are
-    kept when the job runs again.
+    Outputs `<out>/<layer>` (Parquet, all columns of the layer and `problems`),
+    split into the folders `failing=false` and `failing=true`. Every polygon is
+    checked once, as its row is written; the list is read from the failing rows.
+    Each output is published whole; finished ones are kept when the job runs again.
     """
     t = Tables(spark, tables_dir)
-    problems = all_geometry_problems(t)
+    listed = []
     for layer, id_col in LAYER_IDS.items():
-        clean, failing = quarantine(getattr(t, layer), id_col, problems.filter(F.col("layer") == layer))
-        publish(spark, out_dir, f"{layer}_clean", lambda path, df=clean: df.write.parquet(path))
-        publish(spark, out_dir, f"{layer}_quarantine", lambda path, df=failing: df.write.parquet(path))
-    return problems
+        checked = with_problems(getattr(t, layer)).withColumn("failing", F.size("problems") > 0)
+        path, _ = publish(spark, out_dir, layer, lambda path, df=checked: df.write.partitionBy("failing").parquet(path))
+        failing = spark.read.schema(checked.schema).parquet(path).where("failing")
+        listed.append(failing.select(F.lit(layer).alias("layer"), F.col(id_col).alias("id"), F.explode("problems").alias("p")).select("layer", "id", "p.*"))
+    return reduce(DataFrame.unionByName, listed)
 
 
 def quarantine_dir(spark: SparkSession, tables_dir: str) -> str:

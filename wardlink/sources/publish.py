@@ -84,5 +84,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read CSV written by `write_csv` with an explicit schema; an empty string comes back as null."""
-    return spark.read.schema(schema).option("multiLine", True).option("header", True).option("escape", '"').csv(path)
+    """Read CSV written by `write_csv` with an explicit schema.
+
+    A null is written as nothing and an empty string as two quotes; naming a
+    null value that no text holds keeps them apart.
+    """
+    return spark.read.schema(schema).options(multiLine=True, header=True, escape='"', nullValue="\0").csv(path)

@@ -3,26 +3,26 @@
 Late rows change earlier results: a row that lands after rows below it can
 change their filled-down labels, and a sheet's subtotal row can arrive after
 its leaves. So every micro-batch (a) appends its raw rows to a raw table, then
-(b) recomputes the published rows of every sheet bucket it touched from all
-raw rows of those buckets, with the same batch operators as the one-off jobs,
-and (c) records a new version of those buckets. Readers take, per bucket, the
-latest recorded version. Nothing is deleted or overwritten: a replayed
-micro-batch after a restart appends copies that readers drop by row key, and
-a version becomes visible only after its rows are written.
+(b) recomputes the published rows of every sheet it touched from all raw rows
+of that sheet, with the same batch operators as the one-off jobs, and (c)
+records a new version of those sheets. Readers take, per sheet, the latest
+recorded version. Nothing is deleted or overwritten: a replayed micro-batch
+after a restart appends copies that readers drop by row key, and a version
+becomes visible only after its rows are written.
 
-Sheets are grouped into a fixed number of hash buckets so that one batch
-rewrites a bounded part of the table and a recompute reads only the raw files
-of the touched buckets (partition pruning on `sheet_bucket`).
+Raw rows lie in a fixed number of hash buckets of sheets, so that a recompute
+reads only the files of the touched buckets (partition pruning on `sheet_bucket`).
 
 Layout under `store_dir`:
-  raw/sheet_bucket=K/epoch=E/      appended raw rows
-  rows/epoch=E/sheet_bucket=K/     published rows of bucket K as of epoch E
-  versions/epoch=E/                (sheet_bucket) touched at epoch E
+  raw/sheet_bucket=K/epoch=E/   appended raw rows
+  rows/epoch=E/                 published rows of the sheets touched at epoch E
+  versions/epoch=E/             the sheets (source_file, sheet) touched at epoch E
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlink.operators.linkage import WARD_TIERS, density, link_first_non_null
-from wardlink.operators.reports import REPORT_KEY
+from wardlink.operators.reports import REPORT_KEY, SHEET_KEY
 from wardlink.plans import census as C
 from wardlink.plans import releases as R
 from wardlink.sources.publish import exists
@@ -58,92 +58,23 @@ def sheet_bucket(n_buckets: int) -> Column:
     return F.pmod(F.xxhash64("source_file", "sheet"), F.lit(n_buckets)).cast("int")
 
 
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose values in the columns of `wanted` occur there; nulls equal nulls."""
+    other = wanted.withColumnsRenamed({c: f"wanted_{c}" for c in wanted.columns})
+    same = [F.col(c).eqNullSafe(F.col(f"wanted_{c}")) for c in wanted.columns]
+    return rows.join(other, reduce(lambda a, b: a & b, same), "left_semi")
+
+
 def current_rows(spark: SparkSession, store_dir: str, key: list[str] | None = None) -> DataFrame | None:
-    """Published rows of the latest version of every bucket (None before the first version)."""
+    """Published rows of the latest version of every sheet (None before the first version)."""
     versions_dir, rows_dir = f"{store_dir}/versions", f"{store_dir}/rows"
-    if not exists(spark, versions_dir):
-        return None
-    if not exists(spark, rows_dir):
-        return None
-    # One row per bucket (at most the bucket count): the latest version of each
-    # bucket becomes a filter on the partition columns, so only those folders
-    # are listed and read, however many versions have accumulated.
-    latest = spark.read.parquet(versions_dir).groupBy("sheet_bucket").agg(F.max("epoch").alias("epoch")).collect()
-    if not latest:
+    if not exists(spark, versions_dir) or not exists(spark, rows_dir):
         return None
-    by_bucket = F.create_map(*[F.lit(v) for r in latest for v in (int(r["sheet_bucket"]), int(r["epoch"]))])
-    rows = spark.read.parquet(rows_dir).filter(F.col("epoch") == F.try_element_at(by_bucket, F.col("sheet_bucket")))
+    latest = spark.read.parquet(versions_dir).groupBy(*SHEET_KEY).agg(F.max("epoch").alias("epoch"))
+    rows = matching(spark.read.parquet(rows_dir), latest)
     if key:
         rows = rows.dropDuplicates(key)
-    return rows.drop("sheet_bucket", "epoch")
-
-
-def _latest_compaction(spark: SparkSession, store_dir: str) -> tuple[int, dict[int, int]] | None:
-    """(generation, {bucket: last epoch it covers}) of the newest finished compaction, if any."""
-    path = f"{store_dir}/compactions"
-    if not exists(spark, path):
-        return None
-    done = spark.read.parquet(path)
-    gen = done.select(F.max("gen")).first()[0]
-    if gen is None:
-        return None
-    covered = {int(r["sheet_bucket"]): int(r["covered_epoch"]) for r in done.filter(F.col("gen") == gen).collect()}
-    return int(gen), covered
-
-
-def raw_rows(spark: SparkSession, store_dir: str, buckets: list[int] | None = None) -> DataFrame:
-    """All raw rows landed so far (copies possible), optionally of some buckets only.
-
-    After a compaction, a bucket's rows are its compacted generation plus the
-    epochs appended after it; both reads are pruned by partition.
-    """
-    raw = spark.read.parquet(f"{store_dir}/raw")
-    if buckets is not None:
-        raw = raw.filter(F.col("sheet_bucket").isin(buckets))
-    latest = _latest_compaction(spark, store_dir)
-    if latest is None:
-        return raw.drop("epoch")
-    gen, covered = latest
-    newer = raw.filter(F.col("epoch") > F.coalesce(F.try_element_at(_epoch_map(covered), F.col("sheet_bucket")), F.lit(-1)))
-    compacted = spark.read.parquet(f"{store_dir}/raw_compacted/gen={gen}")
-    if buckets is not None:
-        compacted = compacted.filter(F.col("sheet_bucket").isin(buckets))
-    return newer.drop("epoch").unionByName(compacted)
-
-
-def _epoch_map(covered: dict[int, int]) -> Column:
-    return F.create_map(*[F.lit(v) for b, e in covered.items() for v in (int(b), int(e))])
-
-
-def compact_raw(spark: SparkSession, store_dir: str) -> int:
-    """Rewrite the raw rows of every bucket, one copy per workbook row, as a new generation.
-
-    Later reads take the generation plus the epochs appended after it, so the
-    number of small files a recompute reads stops growing with the number of
-    micro-batches. Nothing is deleted: older files stay, unread. The
-    generation becomes visible only when its record is written, after its
-    rows. Safe to run beside the stream: epochs appended meanwhile are newer
-    than what the generation covers. Returns the generation number.
-    """
-    latest = _latest_compaction(spark, store_dir)
-    gen = 0 if latest is None else latest[0] + 1
-    raw = spark.read.parquet(f"{store_dir}/raw")
-    # One row per bucket: the last epoch this generation covers.
-    covered = {int(r[0]): int(r[1]) for r in raw.groupBy("sheet_bucket").agg(F.max("epoch")).collect()}
-    if not covered:
-        return gen
-    rows = raw.filter(F.col("epoch") <= F.try_element_at(_epoch_map(covered), F.col("sheet_bucket")))
-    if latest is not None:
-        prev_gen, prev_covered = latest
-        rows = rows.filter(F.col("epoch") > F.coalesce(F.try_element_at(_epoch_map(prev_covered), F.col("sheet_bucket")), F.lit(-1)))
-        rows = rows.drop("epoch").unionByName(spark.read.parquet(f"{store_dir}/raw_compacted/gen={prev_gen}"))
-    else:
-        rows = rows.drop("epoch")
-    one_copy = rows.dropDuplicates(["sheet_bucket", *REPORT_KEY])
-    one_copy.write.mode("errorifexists").partitionBy("sheet_bucket").parquet(f"{store_dir}/raw_compacted/gen={gen}")
-    record = spark.createDataFrame([(b, e, gen) for b, e in covered.items()], "sheet_bucket int, covered_epoch bigint, gen int")
-    record.write.mode("append").partitionBy("gen").parquet(f"{store_dir}/compactions")
-    return gen
+    return rows.drop("epoch")
 
 
 def _refresh(
@@ -151,22 +82,21 @@ def _refresh(
     n_buckets: int,
     derive: Callable[[DataFrame], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
-    """The micro-batch step: append raw rows, recompute touched buckets, record the new version."""
+    """The micro-batch step: append raw rows, recompute the touched sheets, record their new version."""
 
     def step(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        tagged = batch.withColumn("sheet_bucket", sheet_bucket(n_buckets)).withColumn("epoch", F.lit(epoch).cast("bigint"))
+        spark, number = batch.sparkSession, F.lit(epoch).cast("bigint")
+        tagged = batch.withColumns({"sheet_bucket": sheet_bucket(n_buckets), "epoch": number})
         tagged.write.mode("append").partitionBy("sheet_bucket", "epoch").parquet(f"{store_dir}/raw")
         # At most n_buckets values: a bounded list, used as a partition filter.
-        touched = [r[0] for r in tagged.select("sheet_bucket").distinct().collect()]
-        if not touched:
+        buckets = [r[0] for r in tagged.select("sheet_bucket").distinct().collect()]
+        if not buckets:
             return
-        raw = raw_rows(spark, store_dir, touched)
-        derived = derive(raw.drop("sheet_bucket"))
-        out = derived.withColumn("sheet_bucket", sheet_bucket(n_buckets)).withColumn("epoch", F.lit(epoch).cast("bigint"))
-        out.write.mode("append").partitionBy("epoch", "sheet_bucket").parquet(f"{store_dir}/rows")
-        versions = spark.createDataFrame([(int(b), int(epoch)) for b in touched], "sheet_bucket int, epoch bigint")
-        versions.write.mode("append").partitionBy("epoch").parquet(f"{store_dir}/versions")
+        touched = batch.select(*SHEET_KEY).distinct()
+        raw = spark.read.parquet(f"{store_dir}/raw").where(F.col("sheet_bucket").isin(buckets)).drop("sheet_bucket", "epoch")
+        derived = derive(matching(raw, touched))
+        derived.withColumn("epoch", number).write.mode("append").partitionBy("epoch").parquet(f"{store_dir}/rows")
+        touched.withColumn("epoch", number).write.mode("append").partitionBy("epoch").parquet(f"{store_dir}/versions")
 
     return step
 
