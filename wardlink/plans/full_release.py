@@ -20,7 +20,7 @@ from wardlink.plans import releases as R
 from wardlink.session import new_scratch_path, shared_dir
 from wardlink.sources import geojson
 from wardlink.sources.publish import input_version, publish, read_csv, write_csv
-from wardlink.sources.tables import Tables
+from wardlink.sources.tables import DeliveredFiles, Tables, table_path
 
 INPUTS = ("base_districts", "base_wards", "city_districts", "city_wards", "census_population", "census_ages", "census_households")
 
@@ -86,6 +86,18 @@ def run_release(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     return spark.createDataFrame(counts, "output string, format string, rows bigint")
 
 
+def release_from_files(spark: SparkSession, files_dir: str, out_dir: str) -> DataFrame:
+    """Build the five outputs from delivered GeoJSON, shapefiles and workbooks (see `DeliveredFiles`).
+
+    The files are decoded once and kept as Parquet under the shared folder, since
+    an archive must be read whole even where a job needs two of its columns.
+    """
+    delivered, tables = DeliveredFiles(spark, files_dir), new_scratch_path(spark, "decoded-files")
+    for name in INPUTS:
+        getattr(delivered, name).write.parquet(table_path(tables, name))
+    return run_release(spark, tables, out_dir)
+
+
 def release_dir(spark: SparkSession, tables_dir: str) -> str:
     """Output folder for the present input tables, under the shared folder: a rerun resumes it, changed inputs get a new one."""
     return f"{shared_dir(spark)}/wardlink-release-{input_version(spark, tables_dir, INPUTS)}"

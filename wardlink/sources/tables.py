@@ -1,9 +1,13 @@
-"""Reading the input tables by name from a folder of Parquet files."""
+"""The input tables by name, read from a folder of Parquet files or from the files that agencies deliver."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlink.sources import geojson, shapefile, workbook
+
 BOUNDARY_TABLES = ("base_districts", "base_wards", "city_districts", "city_wards")
 CENSUS_TABLES = ("census_population", "census_ages", "census_households")
 
@@ -32,3 +36,47 @@ class Tables:
                 self._read[name] = read_table(self.spark, self.tables_dir, name)
             return self._read[name]
         raise AttributeError(name)
+
+
+#: Properties of the delivered boundary features that the jobs use.
+DISTRICT_PROPERTIES = ["name_1", "gid_2", "name_2", "type_2"]
+WARD_PROPERTIES = ["gid_2", "gid_3", "name_3", "type_3"]
+
+
+class DeliveredFiles:
+    """The same tables as `Tables`, decoded from delivered files: one folder per table under `root`.
+
+    `base_districts` and `base_wards` hold GeoJSON, `city_districts` and
+    `city_wards` shapefile sets, the three census folders XLSX workbooks.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    @cached_property
+    def base_districts(self) -> DataFrame:
+        return geojson.read_geojson(self.spark, f"{self.root}/base_districts", DISTRICT_PROPERTIES)
+
+    @cached_property
+    def base_wards(self) -> DataFrame:
+        return geojson.read_geojson(self.spark, f"{self.root}/base_wards", WARD_PROPERTIES)
+
+    @cached_property
+    def city_districts(self) -> DataFrame:
+        return shapefile.read_city_district_shapefiles(self.spark, f"{self.root}/city_districts")
+
+    @cached_property
+    def city_wards(self) -> DataFrame:
+        return shapefile.read_city_ward_shapefiles(self.spark, f"{self.root}/city_wards")
+
+    @cached_property
+    def census_population(self) -> DataFrame:
+        return workbook.read_population_workbooks(self.spark, f"{self.root}/census_population")
+
+    @cached_property
+    def census_ages(self) -> DataFrame:
+        return workbook.read_age_workbooks(self.spark, f"{self.root}/census_ages")
+
+    @cached_property
+    def census_households(self) -> DataFrame:
+        return workbook.read_household_workbooks(self.spark, f"{self.root}/census_households")
