@@ -1,9 +1,8 @@
 """Find passages of benchmark items in documents, and drop the documents that hold them.
 
-Windows as long as an item are fingerprinted with SimHash. An index over blocks
-of the fingerprints' bits finds every item within a radius: of more blocks than
-bits may differ, one at least is equal. The candidates' word shingles are then
-compared exactly. Only built-in functions are used.
+An index of the items' word shingles finds every window of a text that shares one
+with an item. The shingles of both are then compared exactly, so no passage is
+lost to a fingerprint. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from wardlink.session import new_scratch_path
 
 SHINGLE = 5
-BITS = 64
 
 
 def words_of(text: Column) -> Column:
@@ -28,18 +26,6 @@ def shingles_of(words: str) -> Column:
     return F.slice(every, 1, F.greatest(F.size(words) - (SHINGLE - 1), F.lit(0)))
 
 
-def simhash(hashes: str) -> Column:
-    """Fingerprint whose every bit is the one that most of the hashes have, each counted as often as it occurs."""
-    ones = f"aggregate({hashes}, 0, (n, h) -> n + CAST(shiftright(h, b) & 1 AS INT))"
-    return F.expr(f"aggregate(sequence(0, {BITS - 1}), 0L, (f, b) -> f | CASE WHEN 2 * {ones} > size({hashes}) THEN shiftleft(1L, b) ELSE 0L END)")
-
-
-def fingerprint_blocks(fingerprint: str, radius: int) -> Column:
-    """The fingerprint cut into radius + 1 blocks of bits, each with its number."""
-    edges = [k * BITS // (radius + 1) for k in range(radius + 2)]
-    return F.array(*[F.struct(F.lit(k).alias("block"), F.expr(f"shiftrightunsigned({fingerprint}, {a}) & {2 ** (b - a) - 1}L").alias("bits")) for k, (a, b) in enumerate(zip(edges, edges[1:]))])
-
-
 def weighted_similarity(a: str, b: str) -> Column:
     """Shared part of two lists of shingles, each weighted by how often it occurs: sum of least over sum of most."""
     shared = f"aggregate(array_distinct({a}), 0, (n, s) -> n + least(size(filter({a}, x -> x = s)), size(filter({b}, x -> x = s))))"
@@ -47,26 +33,27 @@ def weighted_similarity(a: str, b: str) -> Column:
 
 
 def read_items(benchmark: DataFrame) -> DataFrame:
-    """Items with their words, shingles and length; those of fewer than five words have no shingle and are left out."""
+    """Items with their shingles, length and item_key, which items of the same words share; those of fewer than five words have no shingle and are left out."""
     items = benchmark.select(F.col("item_id"), words_of(F.col("text")).alias("item_words")).withColumn("length", F.size("item_words"))
-    return items.where(F.col("length") >= SHINGLE).withColumn("item_shingles", shingles_of("item_words"))
+    items = items.where(F.col("length") >= SHINGLE).withColumn("item_key", F.md5(F.encode(F.array_join("item_words", " "), "UTF-8")))
+    return items.select("item_id", "item_key", "length", shingles_of("item_words").alias("item_shingles"))
 
 
 def find_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Windows of `texts` (columns text_key, text) that can resemble an item: columns text_key, start, length.
+    """Windows of `texts` (columns text_key, text) with an item that they can resemble: columns text_key, start, length, item_key.
 
     Similar passages share a shingle, so a window is laid wherever a text and an
     item have one in common, such that both shingles coincide.
     """
-    marks = items.select("length", F.posexplode("item_shingles").alias("place", "shingle")).distinct()
+    marks = items.select("item_key", "length", F.posexplode("item_shingles").alias("place", "shingle")).distinct()
     # The outer form keeps Spark from computing the shingles a second time as a filter.
     spots = texts.withColumn("words", words_of(F.col("text"))).select("text_key", F.size("words").alias("size"), shingles_of("words").alias("shingles"))
     spots = spots.select("text_key", "size", F.posexplode_outer("shingles").alias("at", "shingle"))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("size") - F.col("length")))
-    return spots.join(marks, "shingle").select("text_key", start.alias("start"), "length").distinct()
+    return spots.join(marks, "shingle").select("text_key", start.alias("start"), "length", "item_key").distinct()
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 9) -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Benchmark items found in `documents` (column text): one row per text and item.
 
     Columns: text_key (the text's MD5, which copies share), item_id, start and
@@ -79,18 +66,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     texts = documents.select(F.md5(F.encode("text", "UTF-8")).alias("text_key"), "text").where("text <> ''")
     stored_items, stored_windows = new_scratch_path(spark, "benchmark-items"), new_scratch_path(spark, "item-windows")
     items = read_items(benchmark)
-    items = items.withColumn("hashes", F.transform("item_words", lambda w: F.xxhash64(w))).withColumn("item_print", simhash("hashes")).drop("hashes", "item_words")
     items.write.parquet(stored_items)
     items = spark.read.parquet(stored_items)
     find_windows(texts, items).write.parquet(stored_windows)
 
     windows = texts.join(spark.read.parquet(stored_windows), "text_key").withColumn("words", words_of(F.col("text")))
-    windows = windows.select("text_key", "start", "length", F.expr("slice(words, start + 1, length)").alias("words")).dropDuplicates(["text_key", "start", "length"])
-    windows = windows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn("print", simhash("hashes"))
-    windows = windows.select("text_key", "start", "length", "print", shingles_of("words").alias("shingles"), F.explode(fingerprint_blocks("print", radius)).alias("key"))
-    index = items.select("item_id", "length", "item_print", "item_shingles", F.explode(fingerprint_blocks("item_print", radius)).alias("key"))
-    near = windows.join(index, ["length", "key"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-    alike = near.withColumn("similarity", weighted_similarity("shingles", "item_shingles")).where(F.col("similarity") >= similarity)
+    windows = windows.select("text_key", "start", "length", "item_key", F.expr("slice(words, start + 1, length)").alias("words")).dropDuplicates(["text_key", "start", "item_key"])
+    pairs = windows.withColumn("shingles", shingles_of("words")).join(items.drop("length"), "item_key")
+    alike = pairs.withColumn("similarity", weighted_similarity("shingles", "item_shingles")).where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "length")).alias("best")
     return alike.groupBy("text_key", "item_id").agg(best).select("text_key", "item_id", (-F.col("best.before")).alias("start"), "best.length", "best.similarity")
 
