@@ -71,5 +71,19 @@ def test_windows_hold_the_mixture(spark):
     assert sum(sizes.values()) > 0.97 * 64 * len(sizes)
 
 
+def test_small_sources_alternate_and_keep_their_weight(spark):
+    rows = [(i, "the and of a to in " * 2, f"{'ab'[i % 2]}{i % 1500}") for i in range(6000)] + [(9000, "of a to " * 15, "weighted")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)
+    pieces = pack(table, VOCABULARY, length=64, sequences=32, weights={"weighted": 0.5}).collect()
+    check_round_trip([r[:2] for r in rows], pieces, 64)
+    mixed = defaultdict(lambda: defaultdict(int))
+    for p in pieces:
+        mixed[p["sequence_id"] // (32 + 2)][rows[min(p["doc_id"], 6000)][2][0]] += p["length"]
+    assert mixed[0]["w"] == 46
+    windows = [mixed[w] for w in sorted(mixed)[:-1]]
+    assert len(windows) > 20
+    assert all(0.3 < w["a"] / (w["a"] + w["b"]) < 0.7 for w in windows)
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string, source string"), VOCABULARY).count() == 0

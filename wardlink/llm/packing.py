@@ -28,8 +28,10 @@ from tokenizers import Tokenizer
 from wardlink.session import new_scratch_path
 
 END_OF_DOCUMENT = 1
-#: A source with less than this part of all tokens shares one queue with others like it, so there are at most 1 / SMALL queues more than that one.
+#: A source with less than this part of all tokens shares one queue with others like it, unless it has a weight of its own.
 SMALL = 1 / 1024
+#: The shared queue is put in order in so many slices, each by a task of its own.
+SLICES = 4096
 ID_BYTES = 4
 
 
@@ -157,6 +159,23 @@ def cut(frames: Iterator[pd.DataFrame], mixture: Mixture) -> Iterator[pd.DataFra
         yield pd.concat([keys, pd.DataFrame(cuts, columns=["start", "length", "ids", "doc_tokens", "sequence_id", "offset"])], axis=1)
 
 
+def interleave(rows: DataFrame) -> DataFrame:
+    """Put the documents of many sources into one queue, each source spread evenly over it.
+
+    `rows` has start (a document's place in its source), tokens, source and total,
+    the source's tokens; start becomes the place in the queue. Documents are
+    ordered by how far their source has come.
+    """
+    # Each source counts from another point of its documents; else all sources of a single document would meet at one place.
+    point = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    rows = rows.withColumn("progress", (F.col("start") + point * F.col("tokens")) / F.col("total")).withColumn("slice", F.floor(F.col("progress") * SLICES))
+    ahead = lambda window: F.coalesce(F.sum("tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # At most SLICES + 1 rows.
+    slices = rows.groupBy("slice").agg(F.sum("tokens").alias("tokens")).select("slice", ahead(Window.orderBy("slice")).alias("sliced"))
+    ordered = rows.withColumn("ahead", ahead(Window.partitionBy("slice").orderBy("progress", "source", "start")))
+    return ordered.join(F.broadcast(slices), "slice").withColumn("start", F.col("sliced") + F.col("ahead"))
+
+
 def pack(documents: DataFrame, tokenizer_path: str, key: str = "doc_id", length: int = 2048, sequences: int = 256, weights: dict[str, float] | None = None) -> DataFrame:
     """Pack every document (columns `key`, text, source) into sequences of at most `length` tokens.
 
@@ -168,7 +187,8 @@ def pack(documents: DataFrame, tokenizer_path: str, key: str = "doc_id", length:
 
     A window is `sequences` sequences and holds every source in proportion to
     its tokens, or to `weights` where given; only the last sequence of a window
-    is short. When a source runs dry, later windows go on without it.
+    is short. When a source runs dry, later windows go on without it. Small sources
+    without a weight share a part of the window, in which they alternate.
     """
     spark = documents.sparkSession
     kind = documents.schema[key].dataType
@@ -181,20 +201,27 @@ def pack(documents: DataFrame, tokenizer_path: str, key: str = "doc_id", length:
     parts = tokens.groupBy("source", "part").agg(F.sum("tokens").alias("n"))
     totals = parts.groupBy("source").agg(F.sum("n").alias("n"))
     everything = totals.agg(F.sum("n")).first()[0] or 0
-    # At most 1 / SMALL rows.
-    large = {r["source"]: r["n"] for r in totals.where(F.col("n") >= max(1, everything * SMALL)).orderBy("source").collect()}
+    weighted = {f"={source}": weight for source, weight in (weights or {}).items()}
+    # At most 1 / SMALL rows and those that have a weight.
+    large = {r["source"]: r["n"] for r in totals.where((F.col("n") >= max(1, everything * SMALL)) | F.col("source").isin(list(weighted))).orderBy("source").collect()}
     names = [*large, None]
     sizes = np.array([*large.values(), everything - sum(large.values())], np.int64)
-    shares = np.array([(weights or {}).get((name or "=")[1:], n / max(1, everything)) for name, n in zip(names, sizes)])
+    shares = np.array([weighted.get(name, n / max(1, everything)) for name, n in zip(names, sizes)])
     # Rounding moves a queue's tokens by less than one a window; room for these keeps a window within its sequences.
     quanta = np.maximum(1.0, (length * sequences - len(names)) * shares / max(shares.sum(), 1e-300))
     mixture = Mixture(sizes, quanta, length, sequences + len(names) // length + 2)
 
     number = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for k, name in enumerate(large) for x in (name, k)]), F.col("source")) if large else F.lit(None), F.lit(len(large)))
-    earlier = Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
+    own = Window.partitionBy("source")
+    before = F.coalesce(F.sum("n").over(own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = new_scratch_path(spark, "queue-starts")
-    parts.withColumn("queue", number.cast("int")).select("source", "part", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")).write.parquet(starts)
-    placed = tokens.join(spark.read.parquet(starts), ["source", "part"]).select("key", "queue", (F.col("start") + F.col("before")).alias("start"), "ids")
+    parts.select("source", "part", number.cast("int").alias("queue"), before.alias("before"), F.sum("n").over(own).alias("total")).write.parquet(starts)
+    placed = tokens.join(spark.read.parquet(starts), ["source", "part"]).withColumn("start", F.col("start") + F.col("before"))
+    columns = ["key", "queue", "start", "ids"]
+    if sizes[-1]:
+        shared = F.col("queue") == len(large)
+        placed = placed.where(~shared).select(columns).union(interleave(placed.where(shared)).select(columns))
+    placed = placed.select(columns)
     schema = T.StructType([T.StructField("key", kind), *(T.StructField(c, T.BinaryType() if c == "ids" else T.LongType()) for c in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset"))])
     return placed.mapInPandas(lambda frames: cut(frames, mixture), schema).withColumnRenamed("key", key)
 
