@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from wardlink.llm.language import identify_documents, predict, train
+from wardlink.llm.language import identify_documents, letter_trigrams, predict, train
 
 WORDS = {"en": "the house and this weather with which they", "de": "das haus und dieses wetter mit welchem sie", "fr": "la maison et ce temps avec lequel ils", "eo": "la domo kaj tiu vetero kun kiu ili"}
 
@@ -28,3 +28,8 @@ def test_without_labelled_rows(spark):
     assert train(none).predict("some text") == ("und", 0.0)
     one = train(spark.createDataFrame([(1, "some text", "en")], "doc_id long, text string, lang string"))
     assert one.predict("other text") == ("en", 1.0)
+
+
+def test_marks_of_any_script_are_no_letters():
+    assert letter_trigrams("\U0001f600\U0001f389 \u3001\u3002\uff01", 2048) is None
+    assert letter_trigrams("\u6f22\u5b57\u3002", 2048) is not None

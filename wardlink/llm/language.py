@@ -22,14 +22,14 @@ UNDETERMINED = "und"
 #: Language families by language code; a language that is not listed is a family of its own.
 FAMILIES = {"en": "germanic", "de": "germanic", "nl": "germanic", "sv": "germanic", "fr": "romance", "es": "romance", "it": "romance", "pt": "romance"}
 
-#: True for code points of letters; those beyond the table count as letters.
-LETTERS = np.array([chr(c).isalpha() for c in range(0x3000)] + [True])
+#: True for code points of letters.
+LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
 def letter_trigrams(text: str, size: int) -> np.ndarray | None:
     """Unit vector of hashed letter trigrams, runs of other characters read as one blank; None without letters."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = LETTERS[np.minimum(codes, len(LETTERS) - 1)]
+    letter = LETTERS[codes]
     if not letter.any():
         return None
     codes = np.where(letter, codes, 32)[letter | np.append(True, letter[:-1])]
