@@ -20,6 +20,8 @@ from wardlink.session import new_scratch_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without a text or a letter."""
     model = language.train(docs)
+    if not model.families:  # no document has a language to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), language.predict(model, F.col("text")).alias("found"))
     return rows.where(F.col("found.lang_pred") != language.UNDETERMINED).select("row.*")
 

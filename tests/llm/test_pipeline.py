@@ -20,3 +20,9 @@ def test_each_stage_keeps_what_it_should(spark, data_root, folder, tmp_path):
     assert languages > unlike > 0.7 * languages
     assert unlike > clean > 0.8 * unlike
     assert masked == clean == docs.select("doc_id").distinct().count()
+
+
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "some text", None), (2, "12 345 !!", None), (3, None, None), (4, "12\n\u00e9", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
