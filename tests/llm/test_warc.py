@@ -35,6 +35,15 @@ def test_payloads_that_look_like_records(spark, tmp_path):
     assert stored(spark, str(tmp_path / "warc")) == expected(rows)
 
 
+def test_lengths_that_lead_nowhere(spark, tmp_path):
+    # Made-up record starts whose lengths point to themselves, backwards or beyond any number.
+    fake = "a WARC/1.1\r\nContent-Length: {}\r\n\r\nbody"
+    rows = [(k, fake.format(n) * 2) for k, n in enumerate([*range(-80, 0, 3), -(10**18), 2**63 - 1, 2**63, 10**30, "x"])]
+    table = spark.createDataFrame([(i, "u", h) for i, h in rows], "page_id long, url string, html string").coalesce(1)
+    write_archives(table, str(tmp_path / "warc"))
+    assert stored(spark, str(tmp_path / "warc")) == expected(rows)
+
+
 def test_records_across_read_splits(spark, tmp_path):
     rows = [(i, f"{i} " * (i % 90) + "WARC/1.1\r\n" * (i % 5 == 0)) for i in range(400)]
     write_archives(spark.createDataFrame([(i, "u", h) for i, h in rows], "page_id long, url string, html string").coalesce(1), str(tmp_path / "warc"))

@@ -78,7 +78,9 @@ def find_inner_segments(segments: DataFrame) -> DataFrame:
     """
     spark, magic = segments.sparkSession, len(MAGIC)
     in_file = Window.partitionBy("file").orderBy("part", "place")
-    content = F.expr("try_cast(length_field as long)")
+    # Only a length from 0 on leads forward, so pointers cannot run in circles.
+    length = F.expr("try_cast(length_field as long)")
+    content = F.when(length.between(0, 10**15), length)
     spots = segments.select("file", "part", "place", F.octet_length("value").alias("size"), header(F.col("value"), "Content-Length").alias("length_field"), F.octet_length(F.substring_index("value", BLANK_LINE, 1)).alias("head"))
     spots = spots.withColumn("start", F.sum(F.col("size") + magic).over(in_file) - F.col("size") - 2 * magic)
     spots = spots.withColumn("next", F.when(F.col("start") >= 0, F.col("start") + magic + F.col("head") + len(BLANK_LINE) + content + len(BLANK_LINE)))
