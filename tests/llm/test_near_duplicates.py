@@ -97,3 +97,8 @@ def test_documents(spark, data_root, folder):
     classes = brute_force(rows)
     expected = sorted(str((i, *(classes[t] if t is not None else (i, 0)))) for i, t in rows)
     assert sorted(str(tuple(r)) for r in classify_documents(spark, f"{data_root}/{folder}").collect()) == expected
+
+
+def test_recall_that_cannot_be_reached_is_refused(spark):
+    with pytest.raises(ValueError):
+        join_texts(spark.createDataFrame([(1, "a")], "doc_id long, text string"), threshold=0.3)

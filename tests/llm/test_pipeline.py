@@ -26,3 +26,15 @@ def test_documents_without_any_language_label_stay(spark):
     rows = [(1, "some text", None), (2, "12 345 !!", None), (3, None, None), (4, "12\n\u00e9", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    # A made-up credential.
+    docs = spark.createDataFrame([(1, "password = hunter2222", "x", "y", 3)], "doc_id long, text string, secrets string, row string, n_chars long")
+    assert tuple(corpus_pipeline.mask_secrets(spark, docs, "").first()) == (1, "[secret]", "x", "y", 8)
+
+
+@pytest.mark.parametrize("stage", [name for name, _ in corpus_pipeline.STAGES])
+def test_empty_tables_pass(spark, sf01, stage):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").limit(0)
+    assert dict(corpus_pipeline.STAGES)[stage](spark, docs, sf01).isEmpty()

@@ -195,7 +195,9 @@ def join_texts(documents: DataFrame, key: str = "doc_id", threshold: float = 0.8
     have no link. A null key counts as the largest.
     """
     # Splitting a large bucket needs a second shared token.
-    runs = min(TOKENS // 2, math.ceil(math.log(1 - recall) / math.log(1 - threshold**2)))
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**2))
+    if runs > TOKENS // 2:
+        raise ValueError(f"a recall of {recall} at a similarity of {threshold} takes {runs} runs; {TOKENS // 2} are possible")
     named = with_text_key(documents.select(F.col(key).alias("key"), "text")).select("key", "text_key", "text")
     schema = "key {0}, text_key binary, size int, tokens array<long>".format(documents.schema[key].dataType.simpleString())
     sketched = save(named.where("text is not null").mapInPandas(sketch, schema), "sketches")
