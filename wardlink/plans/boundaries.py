@@ -220,6 +220,25 @@ def measured_ward_boundaries(
     return _patched_wards(base_wards, base_districts, city_wards, "area_sqm", on_missing=on_missing)
 
 
+def measured_ward_versions(
+    base_wards: DataFrame, base_districts: DataFrame, layers: dict[str, DataFrame | None], region: str = rules.PATCH_REGION
+) -> DataFrame:
+    """Measured ward boundaries of several versions, named by the column `boundaries`.
+
+    Each version patches the region's wards with its own replacement layer; None keeps
+    the base layer's. Wards elsewhere are measured once and stand in every version.
+    """
+    in_region, rest = split_region(ward_hierarchy(_with_area(clean_wards(base_wards)), clean_districts(base_districts)), region)
+    out = rest.withColumn("boundaries", F.explode(F.array(*map(F.lit, layers))))
+    for name, layer in layers.items():
+        wards = in_region
+        if layer is not None:
+            records = _with_area(clean_city_wards(layer)).select("dist_en", "ward_en", "area_sqm")
+            wards = in_region.drop("area_sqm").join(records, ["dist_en", "ward_en"])
+        out = out.unionByName(wards.withColumn("boundaries", F.lit(name)))
+    return out
+
+
 # Jobs of (spark, tables_dir) -------------------------------------------------
 
 

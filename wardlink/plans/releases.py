@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlink.operators.linkage import DISTRICT_TIERS, WARD_TIERS, density, link_best_tier, link_first_non_null
+from wardlink.operators.linkage import DISTRICT_TIERS, WARD_TIERS, Tiers, density, link_best_tier, link_first_non_null
 from wardlink.operators.reports import REPORT_KEY
 from wardlink.plans import boundaries as B
 from wardlink.plans import census as C
+from wardlink.session import store
 from wardlink.sources.tables import Tables
 
 WARD_LABELS = ["city", "district", "ward", "city_title", "dist_title", "ward_title"]
 DISTRICT_LABELS = ["city", "district", "city_title", "dist_title"]
 
+#: Match key of the label that marks a subtotal row.
+SUBTOTAL_KEY = "tongso"
+
 WARD_POPULATION_COLUMNS = ["ward_id", *WARD_LABELS, "area_sqm", "total", "urban", "rural", "pop_density"]
 YOUTH_COLUMNS = ["dist_id", *DISTRICT_LABELS, "area_sqm", "urban_15_34", "rural_15_34", "total_15_34", "dense_15_34"]
 HOUSEHOLD_COLUMNS = ["ward_id", *WARD_LABELS, "area_sqm", *C.HOUSEHOLD_CLASSES]
@@ -150,10 +154,69 @@ def unmatched_census_districts(spark: SparkSession, tables_dir: str) -> DataFram
 def wards_without_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published ward boundaries that no census row takes as a candidate."""
     t = Tables(spark, tables_dir)
-    m = match_wards(C.normalized_wards(t.census_population), _measured_wards(t))
-    taken = m.filter(F.col("ward_id").isNotNull()).select("ward_id").distinct()
-    published = _measured_wards(t).select("ward_id", "city", "district", "ward")
-    return published.join(taken, "ward_id", "left_anti").dropDuplicates(["ward_id"])
+    measured = store(_measured_wards(t), "measured-wards")
+    return free_boundaries(measured, match_wards(C.normalized_wards(t.census_population), measured)).select("ward_id", "city", "district", "ward")
+
+
+def free_boundaries(measured_wards: DataFrame, matches: DataFrame) -> DataFrame:
+    """Ward boundaries, one row per ward_id, that no row of `matches` takes as a candidate."""
+    taken = matches.filter(F.col("ward_id").isNotNull()).select("ward_id").distinct()
+    return measured_wards.join(taken, "ward_id", "left_anti").dropDuplicates(["ward_id"])
+
+
+def census_link_suggestions(measured_wards: DataFrame, matches: DataFrame) -> DataFrame:
+    """The likeliest free boundaries for each census ward without a match.
+
+    A boundary that no census row takes is a candidate if it lies in the same
+    province and has the same district or ward key; null equals nothing. Two joins on
+    equal keys find the candidates, so a province's wards are never all compared.
+    Those with the least edit distance over both keys are kept, ties included; a
+    census ward without a candidate keeps a row of nulls. n_rows and people tell how
+    much of the census hangs on the link.
+    """
+    names = ["city_en", "dist_en", "ward_en"]
+    unmatched = matches.filter(F.col("match_count") == 0).dropna(subset=names).filter(F.col("ward_en") != SUBTOTAL_KEY)
+    keys = store(unmatched.groupBy(*names).agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("total"), F.lit(0)).alias("people")), "unmatched-wards")
+    free = free_boundaries(measured_wards, matches).select("ward_id", "city_en", F.col("dist_en").alias("new_dist_en"), F.col("ward_en").alias("new_ward_en"))
+    free = store(free, "free-wards")
+    candidates = keys.join(free.withColumn("dist_en", F.col("new_dist_en")), ["city_en", "dist_en"]).select(*names, "ward_id", "new_dist_en", "new_ward_en")
+    renamed = keys.join(free.withColumn("ward_en", F.col("new_ward_en")), ["city_en", "ward_en"]).select(*names, "ward_id", "new_dist_en", "new_ward_en")
+    apart = lambda name: F.levenshtein(F.col(name), F.coalesce(f"new_{name}", F.lit("")))
+    pairs = candidates.union(renamed).distinct().withColumn("distance", (apart("dist_en") + apart("ward_en")).cast("bigint"))
+    least = pairs.groupBy(*names).agg(F.min("distance").alias("distance"))
+    best = pairs.join(least, [*names, "distance"])
+    return keys.join(best, names, "left").select(*names, "ward_id", "new_dist_en", "new_ward_en", "distance", "n_rows", "people")
+
+
+def suggest_census_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Propose boundaries for misspelt, renamed and moved wards of the population report."""
+    t = Tables(spark, tables_dir)
+    measured = store(_measured_wards(t), "measured-wards")
+    matches = store(match_wards(C.normalized_wards(t.census_population), measured), "ward-matches")
+    return census_link_suggestions(measured, matches)
+
+
+def ward_population_by_version(census: DataFrame, base_wards: DataFrame, base_districts: DataFrame, layers: dict[str, DataFrame | None]) -> DataFrame:
+    """The ward population table against several versions of the boundaries at once.
+
+    `layers` names each version and gives the replacement layer that it patches the
+    region with, or None for the boundaries before any patch. The column `boundaries`
+    holds the version's name. The census is prepared and linked once for all, and only
+    the region's polygons are measured anew for each version.
+    """
+    versions = store(B.measured_ward_versions(base_wards, base_districts, layers), "measured-versions")
+    names = F.explode(F.array(*map(F.lit, layers))).alias("boundaries")
+    tiers = Tiers(tuple(("boundaries", *level) for level in WARD_TIERS.levels))
+    linked = link_first_non_null(C.normalized_wards(census).select("*", names), versions, tiers, ["boundaries", *REPORT_KEY], "ward_id")
+    rows = linked.select("boundaries", "ward_id", *WARD_LABELS, "area_sqm", "total", "urban", "rural").distinct()
+    return rows.withColumn("pop_density", density("total", "area_sqm")).select("boundaries", *WARD_POPULATION_COLUMNS)
+
+
+def ward_population_by_boundary_version(spark: SparkSession, tables_dir: str, version: int = 2) -> DataFrame:
+    """Ward population against an earlier edition of the city's wards (0: before any patch) and against today's."""
+    t = Tables(spark, tables_dir)
+    earlier = t.city_ward_editions.filter(F.col("edition") == version) if version else None
+    return ward_population_by_version(t.census_population, t.base_wards, t.base_districts, {"earlier": earlier, "current": t.city_wards})
 
 
 def tied_ward_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

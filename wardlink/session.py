@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
 # splits skewed partitions at run time, and the session clock is UTC so that
@@ -51,3 +51,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one run's intermediate data."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def store(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows below the shared folder and read them back: later jobs use them without making them again."""
+    path = new_scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.sources import geojson, shapefile, workbook
 
-BOUNDARY_TABLES = ("base_districts", "base_wards", "city_districts", "city_wards")
+BOUNDARY_TABLES = ("base_districts", "base_wards", "city_districts", "city_wards", "city_ward_editions")
 CENSUS_TABLES = ("census_population", "census_ages", "census_households")
 
 
