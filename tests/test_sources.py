@@ -7,6 +7,7 @@ import struct
 import tempfile
 import zipfile
 
+import pytest
 
 from tests import brute
 from wardlink.plans import boundaries as B
@@ -111,10 +112,12 @@ def test_read_hand_built_workbooks(spark):
              (5, [None, "Quận 1", "Phường 04", 10, None, 10]), (7, [None, None, "Xã An", 20.0, 20, 0])]
     with open(os.path.join(folder, "sub", "a.xlsx"), "wb") as f:
         f.write(_xlsx({"Sheet1": sheet, "Other": sheet[:4]}))
-    rows = workbook.read_population_workbooks(spark, folder).collect()
+    rows = workbook.read_workbooks(spark, folder, workbook.POPULATION_FIELDS, every_sheet=True).collect()
+    other = ("sub/a.xlsx", "Other", 0, "Tổng số", None, None, 30, 20, 10)
+    assert sorted(tuple(r) for r in workbook.read_population_workbooks(spark, folder).collect()) == sorted(tuple(r) for r in rows if tuple(r) != other)
     got = sorted(tuple(r) for r in rows)
     assert got == sorted([
-        ("sub/a.xlsx", "Other", 0, "Tổng số", None, None, 30, 20, 10),
+        other,
         ("sub/a.xlsx", "Sheet1", 0, "Tổng số", None, None, 30, 20, 10),
         ("sub/a.xlsx", "Sheet1", 1, None, "Quận 1", "Phường 04", 10, None, 10),
         ("sub/a.xlsx", "Sheet1", 3, None, None, "Xã An", 20, 20, 0),
@@ -192,15 +195,21 @@ def test_publish_keeps_finished_output(spark, sf001):
     assert not [n for n in os.listdir(out) if not n.startswith("_") and n != "districts"]
 
 
-def test_read_two_header_workbook_by_position(spark):
+@pytest.mark.parametrize("rural_first", [False, True])
+def test_bands_are_found_by_their_upper_header(spark, rural_first):
     folder = scratch()
-    top = ["Tỉnh", "Huyện", "Xã", "Tổng", "1. Thành thị", None, None, None, None, None, None, None, "2. Nông thôn"]
-    sub = [None, None, None, None, "Tổng", "1", "2", "3", "4", "5", "6", "7+", "Tổng", "1", "2", "3", "4", "5", "6", "7+"]
-    # Made-up household counts for one ward.
-    data = [None, "Quận 1", "Phường Bến", 100] + list(range(10, 26))
+    urban, rural = ["Tổng thành thị", "1. Thành thị", *[None] * 6], ["Tổng nông thôn", "2. Nông thôn", *[None] * 6]
+    top = ["province", "district", "ward", "total", *(rural + urban if rural_first else urban + rural)]
+    sizes = [None, "1", "2", "3", "4", "5", "6", "7+"]
+    # Made-up household counts: urban ones from 10, rural ones from 20.
+    counts = [*range(20, 28), *range(10, 18)] if rural_first else [*range(10, 18), *range(20, 28)]
+    counts[3] = "#N/A"
+    rows = [(1, ["T"]), (2, ["U"]), (3, top), (4, [None, None, None, None, *sizes, *sizes]), (5, [None, "Quận 1", "Phường Bến", 100.0, *counts]), (6, [])]
     with open(os.path.join(folder, "h.xlsx"), "wb") as f:
-        f.write(_xlsx({"Sheet1": [(1, ["T"]), (2, ["U"]), (3, top), (4, sub), (5, data)]}))
-    row = workbook.read_household_workbooks(spark, folder).first().asDict()
-    assert row["row_no"] == 0 and row["district"] == "Quận 1" and row["ward"] == "Phường Bến"
-    assert row["total"] == 100 and row["urban_total"] == 10 and row["u_size1"] == 11 and row["u_size7"] == 17
-    assert row["rural_total"] == 18 and row["r_size1"] == 19 and row["r_size7"] == 25
+        f.write(_xlsx({"Sheet1": rows, "Notes": [(5, ["a note"])]}))
+    first, second = (r.asDict() for r in workbook.read_household_workbooks(spark, folder).orderBy("row_no").collect())
+    expected = {"u_size" + str(k): 10 + k for k in range(1, 8)} | {"r_size" + str(k): 20 + k for k in range(1, 8)}
+    expected["r_size3" if rural_first else "u_size3"] = None
+    labels = {"source_file": "h.xlsx", "sheet": "Sheet1", "row_no": 0, "province": None, "district": "Quận 1", "ward": "Phường Bến", "total": 100}
+    assert first == labels | {"urban_total": 10, "rural_total": 20} | expected
+    assert {v for k, v in second.items() if k not in labels} == {None} and second["row_no"] == 1

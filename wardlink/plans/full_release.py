@@ -9,8 +9,10 @@ and builds only the missing ones.
 
 from __future__ import annotations
 
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardlink.functions import geometry as G
@@ -48,7 +50,11 @@ def _measured(boundaries: DataFrame) -> DataFrame:
 
 
 def run_release(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Build (or finish) the five outputs under `out_dir` and return (output, format, rows)."""
+    """Build (or finish) the five outputs under `out_dir` and sum up each as it was written.
+
+    Returns output, format, rows, ids (different boundaries named) and counted (people
+    or households, null for boundaries).
+    """
     t = Tables(spark, tables_dir)
 
     def geo(df: DataFrame):
@@ -76,14 +82,18 @@ def run_release(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
              "youth_population": youth_path, "household_sizes": hh_path}
     schemas = {"ward_population": R.WARD_POPULATION_COLUMNS, "youth_population": R.YOUTH_COLUMNS,
                "household_sizes": R.HOUSEHOLD_COLUMNS}
-    counts = []
+    counted = {"ward_population": ["total"], "youth_population": ["total_15_34"], "household_sizes": C.HOUSEHOLD_CLASSES}
+    found = []
     for name, fmt in OUTPUTS:
+        key = "dist_id" if name in ("district_boundaries", "youth_population") else "ward_id"
         if fmt == "geojson":
-            written = geojson.read_geojson(spark, paths[name], [], one_feature_per_line=True)
+            written = geojson.read_geojson(spark, paths[name], [key], one_feature_per_line=True)
         else:
             written = read_csv(spark, paths[name], _csv_schema(schemas[name]))
-        counts.append((name, fmt, written.count()))
-    return spark.createDataFrame(counts, "output string, format string, rows bigint")
+        figures = [F.coalesce(c, F.lit(0)) for c in counted.get(name, [])]
+        total = F.coalesce(F.sum(reduce(Column.__add__, figures)), F.lit(0)) if figures else F.lit(None).cast("bigint")
+        found.append((name, fmt, *written.agg(F.count(F.lit(1)), F.count_distinct(key), total).first()))
+    return spark.createDataFrame(found, "output string, format string, rows bigint, ids bigint, counted bigint")
 
 
 def release_from_files(spark: SparkSession, files_dir: str, out_dir: str) -> DataFrame:
@@ -105,7 +115,7 @@ def release_dir(spark: SparkSession, tables_dir: str) -> str:
 
 def full_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build both boundary outputs, then the three census outputs from them; safe to rerun after a stop."""
-    return run_release(spark, tables_dir, release_dir(spark, tables_dir))
+    return run_release(spark, tables_dir, release_dir(spark, tables_dir)).select("output", "format", "rows")
 
 
 # Single outputs: each job writes its table and returns the rows as they were written. ----------

@@ -1,11 +1,9 @@
 """Reading pivot-style XLSX workbooks into rows with file, sheet and row number.
 
-Files are listed and loaded by Spark (`binaryFile`) and decoded on the
-executors, one workbook at a time, with the standard library's zip and XML
-parsers (sheet XML is parsed as a stream). Parallelism comes from the number
-of workbooks; each is one task's work. Title rows are skipped, the header row
-names the columns, and every later row becomes one output row with its
-0-based position below the header.
+Files are listed and loaded by Spark (`binaryFile`). Python unpacks each workbook
+on an executor, as a stream, and yields its bare cells: file, sheet, row, column and
+text. Spark does the rest: it finds every column by its headers, puts the cells of a
+row together and converts them. Columns may thus stand in any order.
 """
 
 from __future__ import annotations
@@ -15,11 +13,14 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wardlink.session import store
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -78,12 +79,12 @@ def _sheets(zf: zipfile.ZipFile) -> tuple[list[tuple[str, str]], str | None]:
     return sheets, shared
 
 
-def iter_sheet_rows(data: bytes) -> Iterator[tuple[str, int, dict[int, str | None]]]:
-    """(sheet name, 1-based row number, {column: cell text}) for every stored row of every sheet."""
+def iter_sheet_rows(data: bytes, every_sheet: bool = True) -> Iterator[tuple[str, int, dict[int, str | None]]]:
+    """(sheet name, 1-based row number, {column: cell text}) for every stored row of every sheet, or of the first."""
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         sheets, shared_path = _sheets(zf)
         shared = _shared_strings(zf, shared_path)
-        for name, part in sheets:
+        for name, part in sheets if every_sheet else sheets[:1]:
             with zf.open(part) as f:
                 for _, el in ET.iterparse(f, events=("end",)):
                     if el.tag != f"{_MAIN}row":
@@ -108,162 +109,112 @@ def iter_sheet_rows(data: bytes) -> Iterator[tuple[str, int, dict[int, str | Non
                     el.clear()
 
 
-def _header_names(header_rows: list[dict[int, str | None]]) -> dict[int, str]:
-    """Column names from one or more header rows; upper header cells fill rightwards over merged blanks."""
-    width = max((max(r) + 1 for r in header_rows if r), default=0)
-    filled = []
-    for i, row in enumerate(header_rows):
-        last = None
-        line = []
-        for col in range(width):
-            v = row.get(col)
-            if v is None and i < len(header_rows) - 1:
-                v = last
-            last = v if v is not None else last
-            line.append(v)
-        filled.append(line)
-    names = {}
-    for col in range(width):
-        parts = [filled[i][col] for i in range(len(header_rows)) if filled[i][col]]
-        if parts:
-            names[col] = "|".join(p.strip() for p in parts)
-    return names
-
-
-def _convert(value: str | None, dtype: T.DataType):
-    """Cell text to the column type; empty cells and error values (such as #N/A) in numeric columns give null."""
-    if value is None or value == "":
-        return None
-    try:
-        if isinstance(dtype, T.LongType):
-            return int(value) if value.lstrip("-").isdigit() else int(float(value))
-        if isinstance(dtype, T.DoubleType):
-            return float(value)
-    except (ValueError, OverflowError):
-        return None
-    return value
-
-
-def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=schema.fieldNames())
-    for f in schema.fields:
-        if isinstance(f.dataType, T.LongType):
-            frame[f.name] = frame[f.name].astype("Int64")
-    return frame
-
-
-def _decoder(root: str, columns: Sequence[tuple[str, str | int]], schema: T.StructType, skip_rows: int, header_rows: int):
-    """Row decoder; a column is found by header text (str) or by 0-based position (int)."""
-    types = {f.name: f.dataType for f in schema.fields}
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+CELLS = "path string, sheet string, row long, col long, text string"
+
+
+def read_cells(spark: SparkSession, root: str, every_sheet: bool = False, glob: str = "*.xlsx") -> DataFrame:
+    """Every stored cell of the workbooks under `root`: path, sheet, row (from 1), col (from 0) and text.
+
+    Each stored row also has a cell in column -1 without a text, so that blank rows
+    are known too.
+    """
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rel = path[len(root):].lstrip("/") if path.startswith(root) else path
-                out: list[dict] = []
-                headers: dict[str, list] = {}
-                named: dict[str, dict[int, str]] = {}
-                for sheet, r, cells in iter_sheet_rows(bytes(content)):
-                    hdr = headers.setdefault(sheet, [])
-                    if r <= skip_rows:
-                        continue
-                    if r <= skip_rows + header_rows:
-                        hdr.append(cells)
-                        continue
-                    if sheet not in named:
-                        named[sheet] = _header_names(hdr)
-                    names = named[sheet]
-                    by_name = {names[c]: v for c, v in cells.items() if c in names}
-                    row = {"source_file": rel, "sheet": sheet, "row_no": r - skip_rows - header_rows - 1}
-                    for out_name, header in columns:
-                        raw = cells.get(header) if isinstance(header, int) else by_name.get(header)
-                        row[out_name] = _convert(raw, types[out_name])
-                    out.append(row)
-                    if len(out) >= 10000:
-                        yield _frame(out, schema)
-                        out = []
-                if out:
-                    yield _frame(out, schema)
-
-    return decode
-
-
-def read_workbooks(
-    spark: SparkSession,
-    root: str,
-    columns: Sequence[tuple[str, str | int, str]],
-    skip_rows: int = 2,
-    header_rows: int = 1,
-    glob: str = "*.xlsx",
-) -> DataFrame:
-    """Read every workbook under `root` (recursively) into rows.
-
-    `columns` lists (output name, header text or 0-based column position,
-    Spark type) in output order; with two header rows the header text is
-    "top|sub" (upper header cells fill rightwards over merged cells). Output columns:
-    source_file (path below `root`), sheet, row_no (0-based below the header),
-    then the listed columns. Empty cells give null.
+                cells = []
+                for sheet, row, found in iter_sheet_rows(bytes(content), every_sheet):
+                    cells += [(path, sheet, row, -1, None), *((path, sheet, row, col, text) for col, text in found.items() if text)]
+                    if len(cells) >= 50_000:
+                        yield pd.DataFrame(cells, columns=["path", "sheet", "row", "col", "text"])
+                        cells = []
+                yield pd.DataFrame(cells, columns=["path", "sheet", "row", "col", "text"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(root)
+    return files.select("path", "content").mapInPandas(unpack, CELLS)
+
+
+@dataclass(frozen=True)
+class Field:
+    """An output column: its name, the top header that it stands under, its place there (from 0) and its type."""
+
+    name: str
+    header: str
+    place: int = 0
+    type: str = "bigint"
+
+
+def band(header: str, names: Sequence[str]) -> list[Field]:
+    """The columns under one top header, in order."""
+    return [Field(name, header, place) for place, name in enumerate(names)]
+
+
+def find_columns(headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Which column of each sheet holds which field: path, sheet, col and name.
+
+    `headers` has the cells of the header rows, top row first. A top header reaches
+    over the columns to its right until the next one, as merged cells do.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    qualified = fs.makeQualified(hpath).toString().rstrip("/")
-    fields = [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("sheet", T.StringType()),
-        T.StructField("row_no", T.LongType()),
-    ]
-    for name, _, type_name in columns:
-        fields.append(T.StructField(name, T._parse_datatype_string(type_name)))
-    schema = T.StructType(fields)
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "content")
-    )
-    decode = _decoder(qualified, [(n, h) for n, h, _ in columns], schema, skip_rows, header_rows)
-    return files.mapInPandas(decode, schema)
-
-
-POPULATION_COLUMNS = [
-    ("province", "province", "string"),
-    ("district", "district", "string"),
-    ("ward", "ward", "string"),
-    ("total", "total", "bigint"),
-    ("urban", "urban", "bigint"),
-    ("rural", "rural", "bigint"),
-]
+    sheet = ["path", "sheet"]
+    top = F.max(F.when(F.col("row") == F.col("first"), F.trim("text")))
+    columns = headers.withColumn("first", F.min("row").over(Window.partitionBy(*sheet))).where("col >= 0").groupBy(*sheet, "col").agg(top.alias("top"))
+    columns = columns.withColumn("header", F.last("top", ignorenulls=True).over(Window.partitionBy(*sheet).orderBy("col")))
+    columns = columns.withColumn("place", F.row_number().over(Window.partitionBy(*sheet, "header").orderBy("col")) - 1)
+    known = F.create_map(*[F.lit(x) for f in fields for x in (f"{f.place} {f.header}", f.name)])
+    return columns.select(*sheet, "col", F.try_element_at(known, F.concat_ws(" ", "place", "header")).alias("name")).where("name is not null")
+
+
+def converted(text: Column, kind: str) -> Column:
+    """Cell text as the field's type; error values such as #N/A are null in numeric columns."""
+    if kind == "bigint":  # whole numbers may be stored as 20.0
+        return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))
+    return text.try_cast(kind)
+
+
+def read_workbooks(spark: SparkSession, root: str, fields: Sequence[Field], skip_rows: int = 2, header_rows: int = 1, every_sheet: bool = False) -> DataFrame:
+    """Read the first sheet of every workbook under `root` (recursively), or all sheets, into rows.
+
+    After `skip_rows` title rows and `header_rows` header rows, each stored row gives
+    source_file (its path below `root`), sheet, row_no (from 0 below the header) and the
+    fields. Empty cells and fields without a column give null.
+    """
+    cells = store(read_cells(spark, root, every_sheet), "workbook-cells")
+    headers = cells.where((F.col("row") > skip_rows) & (F.col("row") <= skip_rows + header_rows))
+    named = cells.where(F.col("row") > skip_rows + header_rows).join(find_columns(headers, fields), ["path", "sheet", "col"], "left")
+    values = [converted(F.max(F.when(F.col("name") == f.name, F.col("text"))), f.type).alias(f.name) for f in fields]
+    rows = named.groupBy("path", "sheet", "row").agg(*values)
+
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    folder = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString().rstrip("/")
+    # Listed files may spell the scheme with or without an empty authority.
+    below = F.regexp_replace("path", r"^\w+:/*", "/")
+    file = F.ltrim(F.expr("substring(below, {})".format(len(re.sub(r"^\w+:/*", "/", folder)) + 1)), F.lit("/"))
+    rows = rows.withColumn("below", below).select(file.alias("source_file"), "sheet", (F.col("row") - skip_rows - header_rows - 1).alias("row_no"), *[f.name for f in fields])
+    return rows
+
+
+#: Top headers of the workbooks: labels, totals, and the groups of urban and rural bands.
+PROVINCE, DISTRICT, WARD, TOTAL = (Field(name, name, type="string" if name != "total" else "bigint") for name in ("province", "district", "ward", "total"))
+URBAN_TOTAL, RURAL_TOTAL = Field("urban_total", "Tổng thành thị"), Field("rural_total", "Tổng nông thôn")
+URBAN, RURAL = "1. Thành thị", "2. Nông thôn"
+
+POPULATION_FIELDS = [PROVINCE, DISTRICT, WARD, TOTAL, Field("urban", "urban"), Field("rural", "rural")]
+AGES = [f"age{a:02d}" for a in range(0, 90, 5)]
+AGE_FIELDS = [PROVINCE, DISTRICT, TOTAL, URBAN_TOTAL, *band(URBAN, [f"u_{a}" for a in AGES]), RURAL_TOTAL, *band(RURAL, [f"r_{a}" for a in AGES])]
+SIZES = [f"size{n}" for n in range(1, 8)]
+HOUSEHOLD_FIELDS = [PROVINCE, DISTRICT, WARD, TOTAL, URBAN_TOTAL, *band(URBAN, [f"u_{n}" for n in SIZES]), RURAL_TOTAL, *band(RURAL, [f"r_{n}" for n in SIZES])]
 
 
 def read_population_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    """Ward population workbooks: two title rows, one header row (province .. rural)."""
-    return read_workbooks(spark, root, POPULATION_COLUMNS)
-
-
-# The age and household workbooks have a two-row header (urban and rural groups over their bands)
-# and are addressed by position: labels, grand total, urban total, urban bands, rural total, rural bands.
-AGE_BANDS = [f"{b:02d}" for b in range(0, 90, 5)]
-AGE_COLUMNS = (
-    [("province", 0, "string"), ("district", 1, "string"), ("total", 2, "bigint"), ("urban_total", 3, "bigint")]
-    + [(f"u_age{b}", 4 + i, "bigint") for i, b in enumerate(AGE_BANDS)]
-    + [("rural_total", 22, "bigint")]
-    + [(f"r_age{b}", 23 + i, "bigint") for i, b in enumerate(AGE_BANDS)]
-)
-HOUSEHOLD_COLUMNS = (
-    [("province", 0, "string"), ("district", 1, "string"), ("ward", 2, "string"), ("total", 3, "bigint"), ("urban_total", 4, "bigint")]
-    + [(f"u_size{k}", 4 + k, "bigint") for k in range(1, 8)]
-    + [("rural_total", 12, "bigint")]
-    + [(f"r_size{k}", 12 + k, "bigint") for k in range(1, 8)]
-)
+    """Ward population workbooks: two title rows, one header row."""
+    return read_workbooks(spark, root, POPULATION_FIELDS)
 
 
 def read_age_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    """District age-band workbooks: two title rows, two header rows, 41 columns by position."""
-    return read_workbooks(spark, root, AGE_COLUMNS, skip_rows=2, header_rows=2)
+    """District age-band workbooks: two title rows, two header rows, bands under their group's header."""
+    return read_workbooks(spark, root, AGE_FIELDS, header_rows=2)
 
 
 def read_household_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    """Ward household-size workbooks: two title rows, two header rows, 20 columns by position."""
-    return read_workbooks(spark, root, HOUSEHOLD_COLUMNS, skip_rows=2, header_rows=2)
+    """Ward household-size workbooks: two title rows, two header rows, bands under their group's header."""
+    return read_workbooks(spark, root, HOUSEHOLD_FIELDS, header_rows=2)
