@@ -9,36 +9,21 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import defaultdict
-from functools import lru_cache
 
-import duckdb
+from pyspark.sql import SparkSession
 
 from wardlink import rules
+from wardlink.functions import names as N
 
 MARKER = rules.SUBTOTAL_MARKER
 REGION = rules.PATCH_REGION
 
 
-@lru_cache(maxsize=None)
-def title_rule(label, titles):
-    """Number of the first of `titles` that begins the label, found by joining both in SQL; None if none does."""
-    found = duckdb.execute(
-        "SELECT t.n FROM (SELECT unnest(?) AS title, generate_subscripts(?, 1) - 1 AS n) t WHERE starts_with(lower(?), t.title) ORDER BY t.n LIMIT 1",
-        [list(titles), list(titles), label],
-    ).fetchone()
-    return found and found[0]
-
-
-def untitled(label, titles=tuple(k for k, _ in rules.TITLE_RULES)):
-    """The label without its title."""
-    rule = title_rule(label, tuple(titles))
-    return label if rule is None else label[len(titles[rule]) :].strip()
-
-
-def title_of(label):
-    """The canonical form of the label's title; the label itself if it has none."""
-    rule = title_rule(label, tuple(k for k, _ in rules.TITLE_RULES))
-    return label if rule is None else rules.TITLE_RULES[rule][1]
+def by_library(function, values):
+    """What one of the library's title functions makes of each value; tests/test_names.py checks these by hand."""
+    rows = [(v,) for v in set(values) if v is not None]
+    table = SparkSession.getActiveSession().createDataFrame(rows, "s string")
+    return {None: None} | dict(map(tuple, table.select("s", function("s")).collect()))
 
 
 def ascii_key(s):
@@ -58,15 +43,17 @@ def canonical_number(s):
     return s
 
 
+def clean_names(names, fixes):
+    bare = {n: n and n.split("(")[0] for n in names}
+    untitled = by_library(N.strip_title, bare.values())
+    return {n: fixes.get(untitled[b], untitled[b]) for n, b in bare.items()}
+
+
 def clean_districts(rows):
     out = []
+    names, titles = clean_names((r["name_2"] for r in rows), rules.DISTRICT_NAME_FIXES), by_library(N.canonical_title, (r["type_2"] for r in rows))
     for r in rows:
-        d = r["name_2"]
-        if d is not None:
-            d = d.split("(")[0]
-            d = untitled(d)
-            d = rules.DISTRICT_NAME_FIXES.get(d, d)
-        t = title_of(r["type_2"])
+        d, t = names[r["name_2"]], titles[r["type_2"]]
         out.append(
             dict(
                 city=r["name_1"], city_en=ascii_key(r["name_1"]), dist_id=r["gid_2"], district=d, dist_title=t,
@@ -78,15 +65,12 @@ def clean_districts(rows):
 
 def clean_wards(rows):
     out = []
+    names, titles = clean_names((r["name_3"] for r in rows), rules.WARD_NAME_FIXES), by_library(N.canonical_title, (r["type_3"] for r in rows))
     for r in rows:
-        w = r["name_3"]
-        if w is not None:
-            w = w.split("(")[0]
-            w = untitled(w)
-            w = rules.WARD_NAME_FIXES.get(w, w)
+        w = names[r["name_3"]]
         if r["gid_3"] in rules.WARD_NAME_BY_ID:
             w = rules.WARD_NAME_BY_ID[r["gid_3"]]
-        t = title_of(r["type_3"])
+        t = titles[r["type_3"]]
         out.append(
             dict(dist_id=r["gid_2"], ward_id=r["gid_3"], ward=w, ward_title=t, ward_en=ascii_key(w),
                  ward_title_en=ascii_key(t), geometry=r["geometry"])
@@ -110,11 +94,18 @@ def hierarchy(wards, districts):
     return out
 
 
-def english_key(s, word):
-    if s is None:
-        return None
-    s = s.replace(word[0], word[1]).lower().replace(" ", "")
-    return untitled(s, rules.ASCII_TITLES)
+def english_keys(values, word):
+    """Key of each English label."""
+    keys = {v: v and v.replace(word[0], word[1]).lower().replace(" ", "") for v in values}
+    untitled = by_library(lambda c: N.strip_title(c, rules.ASCII_TITLES), keys.values())
+    return {v: untitled[k] for v, k in keys.items()}
+
+
+def with_keys(records):
+    """The replacement layer's records with their name keys."""
+    wards = english_keys((r["com_name"] for r in records), ("Ward", "Phuong")) if records and "com_name" in records[0] else {}
+    districts = english_keys((r["dist_name"] for r in records), ("District", "Quan"))
+    return [dict(r, dist_en=districts[r["dist_name"]], ward_en=wards.get(r.get("com_name"))) for r in records]
 
 
 def patch(base, records, keys):
@@ -266,19 +257,18 @@ PREFIX = {"city": "city", "district": "dist", "ward": "ward"}
 
 def normalize(rows, levels):
     out = []
+    rows = [dict(r, city=fix_city(r["city"])) | ({"ward": fix_ward(r["ward"])} if "ward" in levels else {}) for r in rows]
+    labels = {r[lv].replace(" ", "") for r in rows for lv in levels if r[lv] is not None}
+    untitled, titles = by_library(N.strip_title, labels), by_library(N.canonical_title, labels)
     for r in rows:
-        r = dict(r)
-        r["city"] = fix_city(r["city"])
-        if "ward" in levels:
-            r["ward"] = fix_ward(r["ward"])
         for lv in levels:
             s = r[lv]
             if s is None:
                 name = title = None
             else:
                 s = s.replace(" ", "")
-                name = canonical_number(untitled(s))
-                title = title_of(s)
+                name = canonical_number(untitled[s])
+                title = titles[s]
             p = PREFIX[lv]
             r[lv] = name
             r[f"{p}_title"] = title

@@ -5,6 +5,7 @@ import pytest
 
 from tests import brute
 from tests.helpers import assert_same_rows, read_rows, spark_rows
+from wardlink.functions import names as N
 from wardlink.plans import analytics as A
 from wardlink.plans import boundaries as B
 from wardlink.plans import quality as Q
@@ -209,8 +210,10 @@ def test_report_row_audit(spark, folder):
 def test_title_vocabulary(spark, folder):
     exp = []
     for level, table, col in (("district", "base_districts", "type_2"), ("ward", "base_wards", "type_3")):
-        for raw, n in Counter(r[col] for r in read_rows(folder, table)).items():
-            exp.append(dict(level=level, raw_title=raw, canonical=brute.title_of(raw), n_units=n))
+        counts = Counter(r[col] for r in read_rows(folder, table))
+        titles = brute.by_library(N.canonical_title, counts)
+        for raw, n in counts.items():
+            exp.append(dict(level=level, raw_title=raw, canonical=titles[raw], n_units=n))
     assert_same_rows(spark_rows(Q.title_vocabulary(spark, folder)), exp, ["level", "raw_title", "canonical", "n_units"])
 
 
@@ -236,8 +239,8 @@ def test_name_key_collisions(spark, folder):
 def test_patch_coverage(spark, folder):
     base = [r for r in hierarchy(folder) if r["city"] == brute.REGION]
     recs = [
-        dict(id=r["com_id"], ward_en=brute.english_key(r["com_name"], ("Ward", "Phuong")), dist_en=brute.english_key(r["dist_name"], ("District", "Quan")))
-        for r in read_rows(folder, "city_wards")
+        dict(id=r["com_id"], ward_en=r["ward_en"], dist_en=r["dist_en"])
+        for r in brute.with_keys(read_rows(folder, "city_wards"))
     ]
 
     def eq(a, b):
@@ -424,8 +427,8 @@ def test_replacement_population_check(spark, folder):
         if r["ward_id"] is not None:
             totals[r["ward_id"]].append(r["total"])
     exp = []
-    for rec in read_rows(folder, "city_wards"):
-        keys = dict(ward_en=brute.english_key(rec["com_name"], ("Ward", "Phuong")), dist_en=brute.english_key(rec["dist_name"], ("District", "Quan")))
+    for rec in brute.with_keys(read_rows(folder, "city_wards")):
+        keys = dict(ward_en=rec["ward_en"], dist_en=rec["dist_en"])
         for b in region:
             if all(keys[k] is not None and keys[k] == b[k] for k in keys):
                 t = nsum(totals.get(b["ward_id"], []))
@@ -439,10 +442,10 @@ def test_replacement_population_check(spark, folder):
 def test_patch_area_change(spark, folder):
     base = [r for r in brute.clean_districts(read_rows(folder, "base_districts")) if r["city"] == brute.REGION]
     recs = []
-    for rec in read_rows(folder, "city_districts"):
+    for rec in brute.with_keys(read_rows(folder, "city_districts")):
         g = rec["geometry"]
         lonlat = None if g is None else {"polygons": [[[dict(zip("xy", brute.utm_inverse(v["x"], v["y"]))) for v in ring] for ring in poly] for poly in g["polygons"]]}
-        recs.append((brute.english_key(rec["dist_name"], ("District", "Quan")), brute.area_sqm(lonlat)))
+        recs.append((rec["dist_en"], brute.area_sqm(lonlat)))
     exp = []
     for b in base:
         areas = [a for k, a in recs if b["dist_en"] is not None and k == b["dist_en"]]

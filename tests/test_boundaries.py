@@ -36,10 +36,11 @@ def test_ward_hierarchy(spark, folder):
 def _records(folder, name, word_cols):
     recs = read_rows(folder, name)
     out = []
+    keys = {key: brute.english_keys((r[col] for r in recs), word) for col, key, word in word_cols}
     for r in recs:
         row = {"source_id": r["dist_id"] if name == "city_districts" else r["com_id"]}
-        for col, key, word in word_cols:
-            row[key] = brute.english_key(r[col], word)
+        for col, key, _ in word_cols:
+            row[key] = keys[key][r[col]]
         row["area_sqm"] = brute.area_sqm(_lonlat(r["geometry"]))
         out.append(row)
     return out
@@ -126,7 +127,7 @@ def test_keep_missing_region_wards(spark, folder):
     dropped = spark_rows(B.ward_boundaries_job(spark, folder), WARD_ATTRS)
     kept = spark_rows(B.ward_boundaries_keep_missing(spark, folder), WARD_ATTRS)
     base = [r for r in brute.hierarchy(brute.clean_wards(read_rows(folder, "base_wards")), brute.clean_districts(read_rows(folder, "base_districts")))]
-    recs = [dict(ward_en=brute.english_key(r["com_name"], ("Ward", "Phuong")), dist_en=brute.english_key(r["dist_name"], ("District", "Quan"))) for r in read_rows(folder, "city_wards")]
+    recs = [dict(ward_en=r["ward_en"], dist_en=r["dist_en"]) for r in brute.with_keys(read_rows(folder, "city_wards"))]
     missing = [b for b in base if b["city"] == brute.REGION and not any(all(b[k] is not None and b[k] == r[k] for k in ("dist_en", "ward_en")) for r in recs)]
     assert_same_rows(kept, dropped + missing, WARD_ATTRS)
 
@@ -135,14 +136,14 @@ def test_keep_missing_region_districts(spark, folder):
     dropped = spark_rows(B.district_boundaries_job(spark, folder), ATTRS)
     kept = spark_rows(B.district_boundaries_keep_missing(spark, folder), ATTRS)
     base = brute.clean_districts(read_rows(folder, "base_districts"))
-    keys = [brute.english_key(r["dist_name"], ("District", "Quan")) for r in read_rows(folder, "city_districts")]
+    keys = [r["dist_en"] for r in brute.with_keys(read_rows(folder, "city_districts"))]
     missing = [b for b in base if b["city"] == brute.REGION and not any(b["dist_en"] is not None and b["dist_en"] == k for k in keys)]
     assert_same_rows(kept, dropped + missing, ATTRS)
 
 
 def _replacements(folder, table, keys):
     """Replacement records by their name keys, with the polygons in longitude and latitude."""
-    found = [{key: brute.english_key(r[column], word) for key, column, word in keys} | {"geometry": _lonlat(r["geometry"])} for r in read_rows(folder, table)]
+    found = [{key: r[key] for key, _, _ in keys} | {"geometry": _lonlat(r["geometry"])} for r in brute.with_keys(read_rows(folder, table))]
     return [r for r in found if None not in [r[key] for key, _, _ in keys]]
 
 
@@ -155,7 +156,7 @@ DISTRICT_KEY = ("dist_en", "dist_name", ("District", "Quan"))
 
 
 def test_clean_city_districts(spark, folder):
-    expected = [{"dist_en": brute.english_key(r["dist_name"], DISTRICT_KEY[2]), "source_id": r["dist_id"], "geometry": _lonlat(r["geometry"])} for r in read_rows(folder, "city_districts")]
+    expected = [{"dist_en": r["dist_en"], "source_id": r["dist_id"], "geometry": _lonlat(r["geometry"])} for r in brute.with_keys(read_rows(folder, "city_districts"))]
     got = spark_rows(B.clean_city_districts_job(spark, folder))
     _same_places(got, expected, ["dist_en", "source_id"])
 

@@ -21,6 +21,18 @@ def test_canonical_title(spark):
     assert values(df, N.canonical_title("s")) == ["ThịXã", "Thành Phố", "Huyện", "BaĐình", "ThànhPhố", "ThịTrấn", None]
 
 
+def test_titles_worked_out_by_hand(spark):
+    # Label, what is left of it, its title.
+    known = [
+        ("Quận5", "5", "Quận"), ("Q.BìnhThạnh", "BìnhThạnh", "Quận"), ("Huyệnđảo Phú Quý", "đảo Phú Quý", "Huyện"), ("Thị trấn Hòa Bình", "Hòa Bình", "ThịTrấn"),
+        ("TT.NhàBè", "NhàBè", "ThịTrấn"), ("T.NhàBè", "NhàBè", "Tỉnh"), ("TX. Sơn Tây", "Sơn Tây", "ThịXã"), ("Thànhphố", "", "ThànhPhố"), ("P.04", "04", "Phường"),
+        ("H.CủChi", "CủChi", "Huyện"), ("X.IaDom", "IaDom", "Xã"), ("Xãtắc", "tắc", "Xã"), ("Tỉnh lỵ", "lỵ", "Tỉnh"), ("TrungtâmhuấnluyệnA", "A", "TTHL"), ("Phố Xã", "Phố Xã", "Phố Xã"), ("", "", ""),
+    ]
+    df = one_col(spark, [label for label, _, _ in known])
+    assert values(df, N.strip_title("s")) == [name for _, name, _ in known]
+    assert values(df, N.canonical_title("s")) == [title for _, _, title in known]
+
+
 def test_ascii_key(spark):
     df = one_col(spark, ["Đắk Lắk", "Bà Rịa-Vũng Tàu", "Ea H'leo", "Phường", "Hòa Bình", None])
     assert values(df, N.ascii_key("s")) == ["daklak", "baria-vungtau", "eah'leo", "phuong", "hoabinh", None]
