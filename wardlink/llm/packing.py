@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +33,9 @@ SMALL = 1 / 1024
 #: The shared queue is put in order in so many slices, each by a task of its own.
 SLICES = 4096
 ID_BYTES = 4
+#: Texts encoded or cut at a time.
+TEXTS = 256
+PIECE = ("start", "length", "ids", "doc_tokens", "sequence_id", "offset")
 
 
 #: A word of common Latin letters, and the marks after it; the tokenizer splits these two apart.
@@ -49,6 +52,8 @@ class WordIds(dict):
 
     def __init__(self, path: str) -> None:
         super().__init__()
+        #: Bytes that the words and their ids take, about.
+        self.taken = 0
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         letters = "".join(c for c in map(chr, range(0x61, 0x100)) if PLAIN_WORD.fullmatch(c))
@@ -65,17 +70,22 @@ class WordIds(dict):
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
+        self.taken += 200 + len(word) + len(ids)
         return ids
 
+    def clear(self) -> None:
+        super().clear()
+        self.taken = 0
+
 
 class WordTokenizer:
-    """Encodes texts word by word and keeps the ids of up to about `most_kept` words."""
+    """Encodes texts word by word and keeps the ids of known words, up to about `most_kept` bytes."""
 
-    def __init__(self, path: str, most_kept: int = 650_000) -> None:
+    def __init__(self, path: str, most_kept: int = 80_000_000) -> None:
         self.ids, self.most_kept = WordIds(path), most_kept
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.ids) > self.most_kept:
+        if self.ids.taken > self.most_kept:
             self.ids.clear()
         # Lowering ASCII is what the tokenizer does, unless the text names a special token.
         lower = (text.lower() if text.isascii() and "<|" not in text else text for text in texts)
@@ -88,19 +98,22 @@ def load_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def tokenize(frames: Iterator[pd.DataFrame], path: str) -> Iterator[pd.DataFrame]:
+def tokenize(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     """Add each document's ids and its place among this task's tokens of its source."""
     tokenizer, sent, end = load_tokenizer(path), {}, array("I", [END_OF_DOCUMENT]).tobytes()
-    for frame in frames:
-        for k in range(0, len(frame), 256):
-            part = frame.iloc[k : k + 256].copy()
-            part["ids"] = [ids + end for ids in tokenizer.encode(part.pop("text").tolist())]
-            part["tokens"], starts = part["ids"].map(len) // ID_BYTES, []
-            for source, tokens in zip(part["source"], part["tokens"]):
+    part = TaskContext.get().partitionId()
+    for batch in batches:
+        for k in range(0, len(batch), TEXTS):
+            rows = batch.slice(k, TEXTS)
+            ids = [found + end for found in tokenizer.encode(rows["text"].to_pylist())]
+            tokens, starts = [len(found) // ID_BYTES for found in ids], []
+            for source, n in zip(rows["source"].to_pylist(), tokens):
                 starts.append(sent.get(source, 0))
-                sent[source] = starts[-1] + tokens
-            part["part"], part["start"] = TaskContext.get().partitionId(), starts
-            yield part
+                sent[source] = starts[-1] + n
+            columns = [pa.array(ids, pa.binary()), pa.array(tokens, pa.int64()), pa.array([part] * len(ids), pa.int64()), pa.array(starts, pa.int64())]
+            yield pa.record_batch([rows["key"], rows["source"], *columns], ["key", "source", "ids", "tokens", "part", "start"])
+    # The worker outlives its task; the words must not.
+    tokenizer.ids.clear()
 
 
 @dataclass
@@ -147,16 +160,18 @@ class Mixture:
                 done += size
 
 
-def cut(frames: Iterator[pd.DataFrame], mixture: Mixture) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        rows, cuts = [], []
-        for k, (queue, start, ids) in enumerate(zip(frame["queue"], frame["start"], frame["ids"])):
-            view = memoryview(ids)
-            for first, size, sequence, offset in mixture.pieces(queue, start, len(ids) // ID_BYTES):
-                rows.append(k)
-                cuts.append((first, size, bytes(view[first * ID_BYTES : (first + size) * ID_BYTES]), len(ids) // ID_BYTES, sequence, offset))
-        keys = frame[["key"]].iloc[rows].reset_index(drop=True)
-        yield pd.concat([keys, pd.DataFrame(cuts, columns=["start", "length", "ids", "doc_tokens", "sequence_id", "offset"])], axis=1)
+def cut(batches: Iterator[pa.RecordBatch], mixture: Mixture) -> Iterator[pa.RecordBatch]:
+    """Cut documents into pieces, each with its ids and its place in a sequence."""
+    for batch in batches:
+        for k in range(0, len(batch), TEXTS):
+            rows, found, cuts = batch.slice(k, TEXTS), [], []
+            for row, (queue, start, ids) in enumerate(zip(*(rows[c].to_pylist() for c in ("queue", "start", "ids")))):
+                tokens = len(ids) // ID_BYTES
+                for first, size, sequence, offset in mixture.pieces(queue, start, tokens):
+                    found.append(row)
+                    cuts.append((first, size, ids[first * ID_BYTES : (first + size) * ID_BYTES], tokens, sequence, offset))
+            columns = [pa.array(c, pa.binary() if name == "ids" else pa.int64()) for name, c in zip(PIECE, zip(*cuts))]
+            yield pa.record_batch([rows["key"].take(pa.array(found)), *columns], ["key", *PIECE])
 
 
 def interleave(rows: DataFrame) -> DataFrame:
@@ -195,7 +210,7 @@ def pack(documents: DataFrame, tokenizer_path: str, key: str = "doc_id", length:
     rows = documents.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source"))
     schema = T.StructType([T.StructField("key", kind), T.StructField("source", T.StringType()), T.StructField("ids", T.BinaryType()), T.StructField("tokens", T.LongType()), T.StructField("part", T.LongType()), T.StructField("start", T.LongType())])
     stored = new_scratch_path(spark, "tokens")
-    rows.mapInPandas(lambda frames: tokenize(frames, tokenizer_path), schema).write.parquet(stored)
+    rows.mapInArrow(lambda batches: tokenize(batches, tokenizer_path), schema).write.parquet(stored)
     tokens = spark.read.parquet(stored)
 
     parts = tokens.groupBy("source", "part").agg(F.sum("tokens").alias("n"))
@@ -222,8 +237,8 @@ def pack(documents: DataFrame, tokenizer_path: str, key: str = "doc_id", length:
         shared = F.col("queue") == len(large)
         placed = placed.where(~shared).select(columns).union(interleave(placed.where(shared)).select(columns))
     placed = placed.select(columns)
-    schema = T.StructType([T.StructField("key", kind), *(T.StructField(c, T.BinaryType() if c == "ids" else T.LongType()) for c in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset"))])
-    return placed.mapInPandas(lambda frames: cut(frames, mixture), schema).withColumnRenamed("key", key)
+    schema = T.StructType([T.StructField("key", kind), *(T.StructField(c, T.BinaryType() if c == "ids" else T.LongType()) for c in PIECE)])
+    return placed.mapInArrow(lambda batches: cut(batches, mixture), schema).withColumnRenamed("key", key)
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
