@@ -188,7 +188,7 @@ def current_ward_population(spark: SparkSession, store_dir: str) -> DataFrame |
 
 
 def arrival_keys(streams: dict[str, DataFrame]) -> DataFrame:
-    """(report, source_file, sheet, row_no, arrival_day) of every landed row, all reports together."""
+    """(report, source_file, sheet, row_no, day_start) of every landed row, all reports together; days are UTC days."""
     out = None
     for report, df in streams.items():
         keys = df.select(
@@ -196,7 +196,7 @@ def arrival_keys(streams: dict[str, DataFrame]) -> DataFrame:
             "source_file",
             "sheet",
             "row_no",
-            F.expr("date_add(DATE'1970-01-01', CAST(floor(unix_micros(file_time) / 86400000000) AS INT))").alias("arrival_day"),
+            F.expr("timestamp_micros(CAST(floor(unix_micros(file_time) / 86400000000) AS BIGINT) * 86400000000)").alias("day_start"),
         )
         out = keys if out is None else out.unionByName(keys)
     return out
@@ -216,22 +216,29 @@ def start_arrival_streams(
     store_dir: str,
     available_now: bool = False,
     files_per_batch: int | None = None,
+    latest: str = "400 days",
 ) -> list[StreamingQuery]:
     """Two running counts per report and UTC day: distinct rows and distinct (file, sheet).
 
     Each count is a streaming de-duplication followed by a streaming
     aggregation, kept in the state store across restarts by the checkpoint;
     every micro-batch appends the complete count table as a new version.
+
+    A row counts on its own day if that is at most `latest` before the newest day seen.
+    What is older leaves the state, so this holds the keys of that time only, and rows
+    that arrive after it are left out, repeated or not.
     """
     queries = []
-    for kind, key in (("rows", ["report", "source_file", "sheet", "row_no", "arrival_day"]), ("files", ["report", "source_file", "sheet", "arrival_day"])):
+    for kind, key in (("rows", ["report", "source_file", "sheet", "row_no", "day_start"]), ("files", ["report", "source_file", "sheet", "day_start"])):
         streams = {}
         for report, path in landing_dirs.items():
             reader = spark.readStream.schema(schemas[report])
             if files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch)
             streams[report] = reader.parquet(path)
-        counts = arrival_keys(streams).dropDuplicates(key).groupBy("report", "arrival_day").agg(F.count(F.lit(1)).alias("n"))
+        once = arrival_keys(streams).withWatermark("day_start", latest).dropDuplicates(key)
+        day = F.expr("date_from_unix_date(CAST(unix_micros(day_start) / 86400000000 AS INT))").alias("arrival_day")
+        counts = once.groupBy("report", day).agg(F.count(F.lit(1)).alias("n"))
         writer = (
             counts.writeStream.outputMode("complete")
             .foreachBatch(_versioned_sink(f"{store_dir}/{kind}"))
