@@ -213,3 +213,27 @@ def test_bands_are_found_by_their_upper_header(spark, rural_first):
     labels = {"source_file": "h.xlsx", "sheet": "Sheet1", "row_no": 0, "province": None, "district": "Quận 1", "ward": "Phường Bến", "total": 100}
     assert first == labels | {"urban_total": 10, "rural_total": 20} | expected
     assert {v for k, v in second.items() if k not in labels} == {None} and second["row_no"] == 1
+
+
+@pytest.mark.parametrize("indent", [None, 1])
+@pytest.mark.parametrize("split", ["150", "134217728"])
+def test_a_large_collection_is_read_by_many_tasks(spark, indent, split):
+    folder = scratch()
+    # Made-up names that hold what begins and ends features.
+    names = ["plain", '"}', "{", "}]}", "\\", '\\"{', 'a "b" {"type": "Feature"}', "é{\n}", None, ""]
+    square = [[[0.0, 0.0], [1.0, 0.0], [1.0, 1.5], [0.0, 0.0]]]
+    shape = lambda k: [None, {"type": "Polygon", "coordinates": square}, {"type": "MultiPolygon", "coordinates": [square] * (k % 7)}][k % 3]
+    expected = []
+    for part in range(2):
+        features = [{"type": "Feature", "properties": {"name": names[k % 10], "n": k, "more": {"a": {}}}, "geometry": shape(k)} for k in range(part, 60, 2)]
+        body = {"type": "FeatureCollection", "crs": {"type": "name", "properties": {"name": "x"}}, "features": features, "end": {"type": "none"}}
+        with open(os.path.join(folder, f"{part}.geojson"), "w", encoding="utf-8") as f:
+            json.dump(body, f, indent=indent, ensure_ascii=False)
+        expected += [(str(f["properties"]["n"]), f["properties"]["name"], None if f["geometry"] is None else 1 if f["geometry"]["type"] == "Polygon" else len(f["geometry"]["coordinates"])) for f in features]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        found = geojson.read_geojson(spark, folder, ["n", "name"]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r["n"], r["name"], r["geometry"] and len(r["geometry"]["polygons"])) for r in found) == sorted(expected)

@@ -3,9 +3,10 @@
 Writing: each feature is serialised in the JVM (`to_json` for properties and
 coordinates); only the FeatureCollection header and footer are added per
 partition, so every output file is one valid FeatureCollection with one
-feature per line. Reading: arbitrary FeatureCollection files are parsed whole
-(one task per file); files with one feature per line (the layout written
-here, or GeoJSON text sequences) are read line by line and split across tasks.
+feature per line. Reading: a FeatureCollection of any layout is cut at its braces,
+so that many tasks share a large file, and running totals of quotes and braces tell
+where features begin; files with one feature per line (the layout written here, or
+GeoJSON text sequences) are read line by line.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardlink.functions.geometry import GEOMETRY, WGS84
+from wardlink.session import store
 
 _COLLECTION_HEAD = '{"type":"FeatureCollection","features":['
 _COLLECTION_TAIL = "]}"
@@ -111,6 +113,48 @@ def _features_to_rows(features: DataFrame, properties: Sequence[str], srid: int
     )
 
 
+def _running(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a column by its sum over all earlier rows of the file.
+
+    Each block of a file sums its own rows; only one number per block is summed over
+    the whole file.
+    """
+    block = ["file", "part"]
+    totals = rows.groupBy(*block).agg(F.sum(column).alias("total"))
+    earlier = F.coalesce(F.sum("total").over(Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = F.sum(column).over(Window.partitionBy(*block).orderBy("place")) - F.col(column)
+    return rows.withColumn(column, within).join(totals.select(*block, earlier.alias("earlier")), block).withColumn(column, F.col(column) + F.col("earlier")).drop("earlier")
+
+
+def _split_features(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The text of each object directly within a collection, features among them, as column `value`.
+
+    The files are read in pieces that end before an opening brace. Whether a piece
+    begins within a string depends on the quotes before it, and how deep it lies on
+    the braces outside strings before it.
+    """
+    # A brace within a string ends a piece too, but no escaped character does.
+    text = spark.read.option("lineSep", "{").text(list(paths))
+    pieces = text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("place"), "value")
+    bare = F.regexp_replace("value", r"(?s)\\.", "")
+    pieces = store(pieces.withColumns({"bare": bare, "quotes": F.length(bare) - F.length(F.replace(bare, F.lit('"')))}), "geojson-pieces")
+
+    inside = F.col("quotes") % 2 == 1
+    outside = F.regexp_replace(F.when(inside, F.concat(F.lit('"'), "bare")).otherwise(F.col("bare")), r'"[^"]*("|\z)', "")
+    closed = F.length(outside) - F.length(F.replace(outside, F.lit("}")))
+    # The brace before a piece opens an object, except before the first piece of a file.
+    first = (F.col("part") == 0) & (F.col("place") == F.min("place").over(Window.partitionBy("file", "part")))
+    opens = F.when(inside | first, 0).otherwise(1)
+    depths = _running(pieces.select("file", "part", "place", "bare", "quotes"), "quotes")
+    depths = store(depths.select("file", "part", "place", opens.alias("opens"), (opens - closed).alias("depth")), "geojson-depths")
+    starts = _running(depths, "depth").withColumn("start", ((F.col("depth") == 1) & (F.col("opens") == 1)).cast("int"))
+    numbered = _running(starts.select("file", "part", "place", "start", F.col("start").alias("feature")), "feature")
+    numbered = numbered.select("file", "part", "place", (F.col("feature") + F.col("start")).alias("feature")).where("feature > 0")
+    parts = pieces.select("file", "part", "place", "value").join(numbered, ["file", "part", "place"]).groupBy("file", "feature")
+    parts = parts.agg(F.array_sort(F.collect_list(F.struct("part", "place", "value"))).alias("parts"))
+    return parts.select(F.concat(F.lit("{"), F.array_join("parts.value", "{")).alias("value"))
+
+
 def read_geojson(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -133,6 +177,5 @@ def read_geojson(
         feats = text.select(line.alias("line")).filter(F.col("line").startswith("{") & ~F.col("line").startswith(_COLLECTION_HEAD))
         parsed = feats.select(F.from_json("line", schema).alias("f")).filter(F.col("f.type") == "Feature")
         return _features_to_rows(parsed, properties, srid)
-    collection = T.StructType([T.StructField("type", T.StringType()), T.StructField("features", T.ArrayType(schema))])
-    raw = spark.read.schema(collection).option("multiLine", True).option("encoding", "UTF-8").json(paths)
-    return _features_to_rows(raw.select(F.explode("features").alias("f")), properties, srid)
+    features = _split_features(spark, paths).select(F.from_json("value", schema).alias("f")).filter(F.col("f.type") == "Feature")
+    return _features_to_rows(features, properties, srid)
