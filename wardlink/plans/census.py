@@ -13,6 +13,7 @@ from wardlink.functions import names as N
 from wardlink.operators.ids import dense_ids
 from wardlink.operators.reports import REPORT_KEY, flatten_report, sum_bands
 from wardlink.session import shared_dir
+from wardlink.sources import workbook
 from wardlink.sources.tables import Tables
 
 AGE_BANDS = [f"{b:02d}" for b in range(0, 90, 5)]
@@ -45,6 +46,32 @@ def flatten_households(census_households: DataFrame) -> DataFrame:
     return flat.select(*REPORT_KEY, F.col("province").alias("city"), "district", "ward", *measures)
 
 
+def census_facts(reports: dict[str, DataFrame]) -> DataFrame:
+    """One table of all figures: a row per leaf row, residence (all, urban or rural) and band (all, or an age or size class).
+
+    `reports` has the rows of the population, ages and households workbooks; null
+    figures are left out.
+    """
+    flatten = {"population": flatten_population, "ages": flatten_ages, "households": flatten_households}
+    residences, out = {"u": "urban", "r": "rural"}, None
+    for report, rows in reports.items():
+        flat = flatten[report](rows)
+        figures = []
+        for name in flat.columns[flat.columns.index("total"):]:
+            first, _, last = name.partition("_")
+            residence, band = ("all", "all") if name == "total" else (first, "all") if first in residences.values() else (residences[first], last)
+            figures.append(F.struct(F.lit(residence).alias("residence"), F.lit(band).alias("band"), F.col(name).alias("value")))
+        ward = F.col("ward") if "ward" in flat.columns else F.lit(None).cast("string").alias("ward")
+        facts = flat.select(F.lit(report).alias("report"), *REPORT_KEY, "city", "district", ward, F.inline(F.array(*figures))).where("value is not null")
+        out = facts if out is None else out.unionByName(facts)
+    return out
+
+
+def census_facts_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """All figures of the census workbooks in a folder, whatever their report and the order of their columns."""
+    return census_facts(workbook.read_mixed_workbooks(spark, folder))
+
+
 def fix_labels(df: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Known census label misspellings: substring fixes of province and (if present) ward labels."""
     out = df.withColumn("city", N.replace_substrings("city", rules.CITY_LABEL_FIXES))

@@ -178,7 +178,12 @@ def read_workbooks(spark: SparkSession, root: str, fields: Sequence[Field], skip
     source_file (its path below `root`), sheet, row_no (from 0 below the header) and the
     fields. Empty cells and fields without a column give null.
     """
-    cells = store(read_cells(spark, root, every_sheet), "workbook-cells")
+    return rows_of(store(read_cells(spark, root, every_sheet), "workbook-cells"), root, fields, skip_rows, header_rows)
+
+
+def rows_of(cells: DataFrame, root: str, fields: Sequence[Field], skip_rows: int = 2, header_rows: int = 1) -> DataFrame:
+    """Put cells read from `root` together to rows, as `read_workbooks` returns them."""
+    spark = cells.sparkSession
     headers = cells.where((F.col("row") > skip_rows) & (F.col("row") <= skip_rows + header_rows))
     named = cells.where(F.col("row") > skip_rows + header_rows).join(find_columns(headers, fields), ["path", "sheet", "col"], "left")
     values = [converted(F.max(F.when(F.col("name") == f.name, F.col("text"))), f.type).alias(f.name) for f in fields]
@@ -205,6 +210,27 @@ SIZES = [f"size{n}" for n in range(1, 8)]
 HOUSEHOLD_FIELDS = [PROVINCE, DISTRICT, WARD, TOTAL, URBAN_TOTAL, *band(URBAN, [f"u_{n}" for n in SIZES]), RURAL_TOTAL, *band(RURAL, [f"r_{n}" for n in SIZES])]
 
 
+#: Fields, header rows and a header that only this kind of workbook has: its text and its row below the titles.
+REPORTS = {"population": (POPULATION_FIELDS, 1, "urban", 1), "ages": (AGE_FIELDS, 2, "85+", 2), "households": (HOUSEHOLD_FIELDS, 2, "7+", 2)}
+
+
+def read_mixed_workbooks(spark: SparkSession, root: str, skip_rows: int = 2) -> dict[str, DataFrame]:
+    """Rows of each report from a folder that holds workbooks of all kinds, told apart by their headers.
+
+    A workbook without a known header is left out.
+    """
+    cells = store(read_cells(spark, root), "workbook-cells")
+    kinds = None
+    for report, (_, _, text, row) in reversed(REPORTS.items()):
+        found = F.max((F.col("row") == skip_rows + row) & (F.trim("text") == text))
+        kinds = F.when(found, report) if kinds is None else F.when(found, report).otherwise(kinds)
+    kinds = store(cells.where(F.col("row").between(skip_rows + 1, skip_rows + 2)).groupBy("path").agg(kinds.alias("report")), "workbook-kinds")
+    return {
+        report: rows_of(cells.join(kinds.where(F.col("report") == report).select("path"), "path"), root, fields, skip_rows, header_rows)
+        for report, (fields, header_rows, _, _) in REPORTS.items()
+    }
+
+
 def read_population_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Ward population workbooks: two title rows, one header row."""
     return read_workbooks(spark, root, POPULATION_FIELDS)
