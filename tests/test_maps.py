@@ -118,7 +118,7 @@ def test_areas_by_cell_equal_clipping(spark, size):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_grid_holds_the_wards_people(spark, data_root, folder):
     tables = Tables(spark, f"{data_root}/{folder}")
-    figures = maps._figures(tables)
+    figures = maps.published_figures(tables)
     people = figures.where("area_sqm > 0").agg(F.sum("total")).first()[0]
     assert maps.population_grid(spark, tables.tables_dir).agg(F.sum("population")).first()[0] == pytest.approx(people, abs=0.5)
 
