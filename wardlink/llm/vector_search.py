@@ -3,7 +3,8 @@
 Vectors are packed into blocks stored dimension by dimension. Scores build up
 over groups of dimensions; after each group a pair is dropped once even the
 remaining length of both vectors cannot lift it to the query's current k-th
-best score. Nothing that could still enter the result is dropped.
+best score. Blocks hold vectors of similar length, so that a block of short ones is
+often skipped unread. Nothing that could still enter the result is dropped.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 #: Scores are whole numbers; this covers the rounding of the square roots in their bounds.
 ROUNDING = 2.0
 
-BLOCK = "width int, n int, ids binary, components binary"
+BLOCK = "width int, n int, longest double, ids binary, components binary"
 
 
 def pack_blocks(frames: Iterator[pd.DataFrame], scale: float, size: int) -> Iterator[pd.DataFrame]:
-    """Blocks of at most `size` quantised vectors of one width, components stored dimension by dimension."""
+    """Blocks of at most `size` quantised vectors of one width, the longest first, components stored dimension by dimension."""
     for frame in frames:
         frame = frame[frame["id"].notna() & frame["vector"].notna()]
         widths = frame["vector"].map(len)
@@ -32,9 +33,13 @@ def pack_blocks(frames: Iterator[pd.DataFrame], scale: float, size: int) -> Iter
             values = np.array([np.asarray(v, np.float64) for v in rows["vector"]])  # a null component becomes NaN
             finite = np.isfinite(values).all(axis=1)
             ids, values = rows["id"].to_numpy(np.int64)[finite], np.floor(values[finite] * scale)
+            lengths = np.sqrt(np.square(values).sum(axis=1))
+            order = np.argsort(-lengths, kind="stable")
+            ids, values, lengths = ids[order], values[order], lengths[order]
             for k in range(0, len(ids), size):
                 part = np.ascontiguousarray(values[k : k + size].T)
-                yield pd.DataFrame([(width, part.shape[1], ids[k : k + size].tobytes(), part.astype(np.float32 if np.abs(part).max() < 2**24 else np.float64).tobytes())], columns=["width", "n", "ids", "components"])
+                components = part.astype(np.float32 if np.abs(part).max() < 2**24 else np.float64).tobytes()
+                yield pd.DataFrame([(width, part.shape[1], lengths[k], ids[k : k + size].tobytes(), components)], columns=["width", "n", "longest", "ids", "components"])
 
 
 def unpack(width: int, n: int, ids: bytes, components: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +53,7 @@ class BestOfQueries:
     def __init__(self, ids: np.ndarray, values: np.ndarray, k: int, step: int = 16) -> None:
         self.ids, self.values, self.k, self.step = ids, values, k, step
         self.rest = self._rest(values)
+        self.lengths = np.sqrt(np.square(values, dtype=np.float64).sum(axis=0))
         self.floor = np.full(len(ids), -np.inf)
         self.best = (np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))  # query, score, candidate id
 
@@ -56,10 +62,14 @@ class BestOfQueries:
         squares = np.square(values, dtype=np.float64)
         return np.array([np.sqrt(squares[d:].sum(axis=0)) for d in range(self.step, len(values) + self.step, self.step)])
 
+    def can_gain(self, longest: float) -> bool:
+        """Whether a vector of at most this length could still enter any query's best."""
+        return bool((self.lengths * longest >= self.floor - ROUNDING).any())
+
     def add(self, ids: np.ndarray, values: np.ndarray) -> None:
         """Score a block of candidates and keep each query's k best, ties to the smaller id."""
         rest, longest = self._rest(values), np.sqrt(np.square(values, dtype=np.float64).sum(axis=0)).max()
-        exact = np.float32 if longest * np.sqrt(np.square(self.values, dtype=np.float64).sum(axis=0)).max() < 2**24 else np.float64
+        exact = np.float32 if longest * self.lengths.max() < 2**24 else np.float64
         mine, theirs = self.values.astype(exact), values.astype(exact)
         scores, pairs = np.zeros((len(self.ids), len(ids)), exact), None
         for group, d in enumerate(range(0, len(values), self.step)):
@@ -109,7 +119,8 @@ def search_blocks(frames: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
                     yield rows(best)
                 now = (row.width, row.query_ids, row.query_components)
                 best = BestOfQueries(*unpack(row.width, row.query_n, row.query_ids, row.query_components), k)
-            best.add(*unpack(row.width, row.n, row.ids, row.components))
+            if best.can_gain(row.longest):
+                best.add(*unpack(row.width, row.n, row.ids, row.components))
     if best:
         yield rows(best)
 
@@ -123,8 +134,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, scale: float = 64.0
     vectors of different widths never meet, and a query never finds its own id.
     Repeated query ids count once, repeated candidates each count.
 
-    Every query block meets every candidate block, which exact search needs;
-    a task holds two blocks and the running best of one query block.
+    A query block skips the candidate blocks whose longest vector cannot reach the
+    current k-th best score of any of its queries, and meets all others; a task
+    holds two blocks and the running best of one query block.
     """
     spark = queries.sparkSession
     blocks = lambda rows, size: rows.select("id", "vector").mapInPandas(lambda frames: pack_blocks(frames, scale, size), BLOCK)
