@@ -80,8 +80,13 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", least_words: int = 1
     kind = documents.schema[key].dataType.simpleString()
     units = save(rows.mapInPandas(lambda frames: list_units(frames, range(least_line, least_words)), f"key {kind}, text_hash long, digest long, start int, end int, words int, unit int, line boolean"), "units")
     place = F.struct(F.col("key").isNull().alias("last"), "key", "text_hash", "unit")
-    earliest = units.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("latest")).where("kept <> latest").drop("latest")
-    later = units.join(save(earliest, "repeated-units"), "digest").where(place != F.col("kept")).distinct()
+    earliest = units.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("latest"), F.count("*").alias("n"))
+    earliest = save(earliest.where("kept <> latest").drop("latest"), "repeated-units")
+    # Under 1000 digests can each stand for over a thousandth of all units; these are not gathered by a shuffle.
+    often = F.col("n") > units.count() / 1000
+    common = F.broadcast(earliest.where(often))
+    met = units.join(common, "digest").unionByName(units.join(common, "digest", "left_anti").join(earliest.where(~often), "digest"))
+    later = met.drop("n").where(place != F.col("kept")).distinct()
     document = ["key", "text_hash"]
     # The sentences of a repeated line are repeated too, so the line lies in the run of its first one.
     sentences = F.count_if(~F.col("line")).over(Window.partitionBy(*document).orderBy("unit", "line").rowsBetween(Window.unboundedPreceding, 0))
@@ -113,3 +118,8 @@ def cut_repeats(documents: DataFrame, key: str = "doc_id", least_words: int = 12
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage of the documents that repeats earlier ones, with its place and the document that keeps it."""
     return find_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("text_hash")
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents without passages that earlier ones hold; `removed` tells where these stood in the original text."""
+    return cut_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))
