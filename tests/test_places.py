@@ -4,12 +4,14 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, read_rows, spark_rows
 from tests.test_maps import geometry, plain_rings, within
 from wardlink.functions.geometry import GEOMETRY_DDL
+from wardlink.operators import overlay
 from wardlink.operators.components import connect
 from wardlink.operators.overlay import overlaps
 from wardlink.operators.reach import EARTH_KM, share_people
@@ -181,3 +183,21 @@ def test_stores_by_district(spark, data_root, folder):
         assert (r["people_per_store"] is None) == (not r["n_stores"] or not totals)
         if r["area_sqm"]:
             assert r["store_density"] == pytest.approx(r["n_stores"] / r["area_sqm"] * 1e6)
+
+
+def test_outline_keeps_what_polygons_cover_once():
+    """Two squares side by side with a common corner area: pieces bound their union, and a plain ring keeps its edges whole."""
+    square = lambda x, y: np.array([(x, y, x + 2, y, 0), (x + 2, y, x + 2, y + 2, 0), (x + 2, y + 2, x, y + 2, 0), (x, y + 2, x, y, 0)], float)
+    area = lambda pieces: -((pieces[:, 1] - pieces[:, 0]) * (pieces[:, 2] + pieces[:, 3]) / 2 * pieces[:, 4]).sum()
+    assert sorted(map(tuple, overlay.outline([square(0, 0)], 0.0, 2.0, 0.1))) == [(0, 2, 0, 0, 1), (0, 2, 2, 2, -1)]
+    assert area(overlay.outline([square(0, 0), square(1, 1)], 0.0, 3.0, 0.1)) == 7
+
+
+def test_crowded_layers_compare_each_pair_once(spark, monkeypatch):
+    """Squares that all lie over each other and over several cells, a few to a block."""
+    monkeypatch.setattr(overlay, "BLOCK", 7)
+    square = lambda x: geometry([[(x, 0), (x + 50, 0), (x + 50, 50), (x, 50), (x, 0)]])
+    layers = [spark.createDataFrame([(k, square(k + shift)) for k in range(30)], f"{name} long, geometry {GEOMETRY_DDL}") for name, shift in (("a", 0), ("b", 0.5))]
+    found = {(r["a"], r["b"]): r["shared"] for r in overlaps(*layers, 20.0, 1.0).collect()}
+    assert found == {(a, b): pytest.approx(50 * (50 - abs(a - b - 0.5))) for a in range(30) for b in range(30)}
+    assert overlaps(*layers, 20.0, 1.0).count() == 900
