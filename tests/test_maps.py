@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, spark_rows
 from wardlink.functions.geometry import GEOMETRY_DDL
 from wardlink.functions.thinning import thin
-from wardlink.operators.spatial import areas_by_cell, locate
+from wardlink.operators.spatial import areas_by_cell, locate, locate_first
 from wardlink.plans import boundaries as B
 from wardlink.plans import census as C
 from wardlink.plans import maps, releases
@@ -60,6 +60,8 @@ def test_locate_small_shapes(spark, size):
     areas = spark.createDataFrame(SHAPES, f"name string, geometry {GEOMETRY_DDL}")
     found = {r["n"]: r["name"] for r in locate(points, areas, "name", size=size).collect()}
     assert found == {-1: [], -2: []} | {i: plain_locate(SHAPES, *p) for i, p in enumerate(places)}
+    first = locate_first(points.union(points), areas, "name", "names", size=size).collect()
+    assert sorted((r["n"], r["name"], r["names"]) for r in first) == sorted((i, min(names, default=None), len(names)) for i, names in found.items())
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlink.functions import geometry as G
 from wardlink.operators.reach import share_people
-from wardlink.operators.spatial import locate
+from wardlink.operators.spatial import locate_first
 from wardlink.plans import boundaries as B
 from wardlink.plans.maps import published_figures
 from wardlink.sources.tables import Tables
@@ -40,7 +40,7 @@ def store_density_by_district(stores: DataFrame, tables_dir: str) -> DataFrame:
     t = Tables(stores.sparkSession, tables_dir)
     boundaries = B.ward_boundaries(t.base_wards, t.base_districts, t.city_wards)
     spots = stores.groupBy("lon", "lat").agg(F.count("*").alias("n"))
-    placed = locate(spots, boundaries, "ward_id").withColumn("ward_id", F.get("ward_id", 0)).groupBy("ward_id").agg(F.sum("n").alias("n"))
+    placed = locate_first(spots, boundaries, "ward_id", "n_wards").groupBy("ward_id").agg(F.sum("n").alias("n"))
     wards = boundaries.select("ward_id", "dist_id", "city", "district").distinct().join(published_figures(t), "ward_id", "left").join(placed, "ward_id", "left")
     districts = wards.groupBy("dist_id", "city", "district").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_stores"), F.sum("total").alias("people"), F.sum("area_sqm").alias("area_sqm")
