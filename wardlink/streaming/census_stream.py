@@ -21,7 +21,8 @@ Layout under `store_dir`:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,7 @@ from wardlink.plans import releases as R
 from wardlink.sources.publish import exists
 
 DEFAULT_BUCKETS = 64
+DEFAULT_STATE_PARTS = 32
 
 CENSUS_POPULATION_SCHEMA = T.StructType(
     [
@@ -202,6 +204,18 @@ def arrival_keys(streams: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+@contextmanager
+def _state_parts(spark: SparkSession, parts: int) -> Iterator[None]:
+    """Streams first started within keep their state in so many parts; the session's own setting stays as it was."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, parts)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _versioned_sink(path: str) -> Callable[[DataFrame, int], None]:
     def step(batch: DataFrame, epoch: int) -> None:
         batch.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").partitionBy("epoch").parquet(path)
@@ -217,6 +231,7 @@ def start_arrival_streams(
     available_now: bool = False,
     files_per_batch: int | None = None,
     latest: str = "400 days",
+    state_parts: int = DEFAULT_STATE_PARTS,
 ) -> list[StreamingQuery]:
     """Two running counts per report and UTC day: distinct rows and distinct (file, sheet).
 
@@ -227,6 +242,10 @@ def start_arrival_streams(
     A row counts on its own day if that is at most `latest` before the newest day seen.
     What is older leaves the state, so this holds the keys of that time only, and rows
     that arrive after it are left out, repeated or not.
+
+    The state lies in `state_parts` parts, as fixed by the first start. In every
+    micro-batch each part's task reports to the driver on all parts, so what is sent
+    grows with their square: raise it only if a part outgrows an executor's memory.
     """
     queries = []
     for kind, key in (("rows", ["report", "source_file", "sheet", "row_no", "day_start"]), ("files", ["report", "source_file", "sheet", "day_start"])):
@@ -246,7 +265,8 @@ def start_arrival_streams(
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
-        queries.append(writer.start())
+        with _state_parts(spark, state_parts):
+            queries.append(writer.start())
     return queries
 
 
