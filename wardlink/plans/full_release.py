@@ -19,9 +19,9 @@ from wardlink.functions import geometry as G
 from wardlink.plans import boundaries as B
 from wardlink.plans import census as C
 from wardlink.plans import releases as R
-from wardlink.session import new_scratch_path, shared_dir
+from wardlink.session import new_scratch_path, shared_dir, store
 from wardlink.sources import geojson
-from wardlink.sources.publish import input_version, publish, read_csv, write_csv
+from wardlink.sources.publish import input_version, is_complete, publish, read_csv, write_csv
 from wardlink.sources.tables import DeliveredFiles, Tables, table_path
 
 INPUTS = ("base_districts", "base_wards", "city_districts", "city_wards", "census_population", "census_ages", "census_households")
@@ -70,6 +70,9 @@ def run_release(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     wards = geojson.read_geojson(spark, ward_path, B.WARD_ATTRS, one_feature_per_line=True)
     measured_districts = _measured(districts)
     measured_wards = _measured(wards)
+    if not all(is_complete(spark, f"{out_dir.rstrip('/')}/{name}") for name, _ in OUTPUTS):
+        # Two outputs link to the wards; their outlines are read and measured once.
+        measured_wards = store(measured_wards, "measured-wards")
 
     pop = R.ward_population_table(C.normalized_wards(t.census_population), measured_wards).select(*R.WARD_POPULATION_COLUMNS)
     youth = R.youth_table(C.youth_rows(t.census_ages), measured_districts).select(*R.YOUTH_COLUMNS)
@@ -78,16 +81,16 @@ def run_release(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     youth_path, _ = publish(spark, out_dir, "youth_population", csv(youth))
     hh_path, _ = publish(spark, out_dir, "household_sizes", csv(households))
 
-    paths = {"district_boundaries": dist_path, "ward_boundaries": ward_path, "ward_population": pop_path,
-             "youth_population": youth_path, "household_sizes": hh_path}
+    paths = {"ward_population": pop_path, "youth_population": youth_path, "household_sizes": hh_path}
     schemas = {"ward_population": R.WARD_POPULATION_COLUMNS, "youth_population": R.YOUTH_COLUMNS,
                "household_sizes": R.HOUSEHOLD_COLUMNS}
     counted = {"ward_population": ["total"], "youth_population": ["total_15_34"], "household_sizes": C.HOUSEHOLD_CLASSES}
+    boundaries = {"district_boundaries": measured_districts, "ward_boundaries": measured_wards}
     found = []
     for name, fmt in OUTPUTS:
         key = "dist_id" if name in ("district_boundaries", "youth_population") else "ward_id"
         if fmt == "geojson":
-            written = geojson.read_geojson(spark, paths[name], [key], one_feature_per_line=True)
+            written = boundaries[name]
         else:
             written = read_csv(spark, paths[name], _csv_schema(schemas[name]))
         figures = [F.coalesce(c, F.lit(0)) for c in counted.get(name, [])]

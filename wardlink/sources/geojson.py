@@ -81,36 +81,26 @@ def write_geojson(df: DataFrame, path: str, geometry_col: str = "geometry", layo
     lines.write.mode(mode).option("encoding", "UTF-8").text(path)
 
 
-def _feature_schema(properties: Sequence[str]) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("type", T.StringType()),
-            T.StructField("properties", T.StructType([T.StructField(p, T.StringType()) for p in properties])),
-            T.StructField(
-                "geometry",
-                T.StructType([T.StructField("type", T.StringType()), T.StructField("coordinates", T.StringType())]),
-            ),
-        ]
-    )
-
+def _to_polygons(feature: Column, gtype: Column) -> Column:
+    """The polygons of a feature's text; null for any other type of geometry."""
 
-def _to_geometry(gtype: Column, coords_text: Column, srid: int | None) -> Column:
-    def structs(arr: Column) -> Column:
-        return F.transform(arr, lambda p: F.transform(p, lambda r: F.transform(r, lambda v: F.struct(F.get(v, 0).alias("x"), F.get(v, 1).alias("y")))))
+    def coordinates(layout: str) -> Column:
+        return F.from_json(feature, f"geometry struct<coordinates: {layout}>")["geometry"]["coordinates"]
 
-    multi = F.from_json(coords_text, _MULTIPOLYGON)
-    single = F.from_json(coords_text, _POLYGON)
-    polygons = F.when(gtype == "MultiPolygon", structs(multi)).when(gtype == "Polygon", structs(F.array(single)))
-    return F.when(polygons.isNull(), F.lit(None).cast(GEOMETRY)).otherwise(
-        F.struct(F.lit(srid).cast("int").alias("srid"), polygons.alias("polygons"))
-    )
+    polygons = F.when(gtype == "MultiPolygon", coordinates(_MULTIPOLYGON)).when(gtype == "Polygon", F.array(coordinates(_POLYGON)))
+    return F.transform(polygons, lambda p: F.transform(p, lambda r: F.transform(r, lambda v: F.struct(F.get(v, 0).alias("x"), F.get(v, 1).alias("y")))))
 
 
 def _features_to_rows(features: DataFrame, properties: Sequence[str], srid: int | None) -> DataFrame:
-    return features.select(
-        *[F.col("f.properties")[p].alias(p) for p in properties],
-        _to_geometry(F.col("f.geometry.type"), F.col("f.geometry.coordinates"), srid).alias("geometry"),
-    )
+    """The named properties and the geometry of each feature, given as text in column `value`; other objects are left out."""
+    texts = T.StructType([T.StructField(p, T.StringType()) for p in properties])
+    kind = T.StructType([T.StructField("type", T.StringType())])
+    schema = T.StructType([*kind, T.StructField("properties", texts), T.StructField("geometry", kind)])
+    parsed = features.select("value", F.from_json("value", schema).alias("f")).filter(F.col("f.type") == "Feature")
+    # The polygons are a column of their own, so that their text is parsed only once.
+    parsed = parsed.select("f", _to_polygons(F.col("value"), F.col("f.geometry.type")).alias("polygons"))
+    geometry = F.when(F.col("polygons").isNotNull(), F.struct(F.lit(srid).cast("int").alias("srid"), "polygons")).cast(GEOMETRY)
+    return parsed.select(*[F.col("f.properties")[p].alias(p) for p in properties], geometry.alias("geometry"))
 
 
 def _running(rows: DataFrame, column: str) -> DataFrame:
@@ -136,16 +126,17 @@ def _split_features(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     # A brace within a string ends a piece too, but no escaped character does.
     text = spark.read.option("lineSep", "{").text(list(paths))
     pieces = text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("place"), "value")
-    bare = F.regexp_replace("value", r"(?s)\\.", "")
-    pieces = store(pieces.withColumns({"bare": bare, "quotes": F.length(bare) - F.length(F.replace(bare, F.lit('"')))}), "geojson-pieces")
+    # All that counts are the quotes and closing braces, a small part of a text full of coordinates.
+    marks = F.regexp_replace("value", r'(?s)\\.|[^"}\\]+', "")
+    pieces = store(pieces.withColumn("marks", marks).withColumn("quotes", F.length("marks") - F.length(F.replace("marks", F.lit('"')))), "geojson-pieces")
 
     inside = F.col("quotes") % 2 == 1
-    outside = F.regexp_replace(F.when(inside, F.concat(F.lit('"'), "bare")).otherwise(F.col("bare")), r'"[^"]*("|\z)', "")
+    outside = F.regexp_replace(F.when(inside, F.concat(F.lit('"'), "marks")).otherwise(F.col("marks")), r'"[^"]*("|\z)', "")
     closed = F.length(outside) - F.length(F.replace(outside, F.lit("}")))
     # The brace before a piece opens an object, except before the first piece of a file.
     first = (F.col("part") == 0) & (F.col("place") == F.min("place").over(Window.partitionBy("file", "part")))
     opens = F.when(inside | first, 0).otherwise(1)
-    depths = _running(pieces.select("file", "part", "place", "bare", "quotes"), "quotes")
+    depths = _running(pieces.select("file", "part", "place", "marks", "quotes"), "quotes")
     depths = store(depths.select("file", "part", "place", opens.alias("opens"), (opens - closed).alias("depth")), "geojson-depths")
     starts = _running(depths, "depth").withColumn("start", ((F.col("depth") == 1) & (F.col("opens") == 1)).cast("int"))
     numbered = _running(starts.select("file", "part", "place", "start", F.col("start").alias("feature")), "feature")
@@ -170,12 +161,8 @@ def read_geojson(
     lines (collection head and tail lines are skipped) and split across tasks.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    schema = _feature_schema(properties)
     if one_feature_per_line:
-        text = spark.read.text(paths)
-        line = F.regexp_replace(F.trim(F.col("value")), r"^[\x1e,]+", "")
-        feats = text.select(line.alias("line")).filter(F.col("line").startswith("{") & ~F.col("line").startswith(_COLLECTION_HEAD))
-        parsed = feats.select(F.from_json("line", schema).alias("f")).filter(F.col("f.type") == "Feature")
-        return _features_to_rows(parsed, properties, srid)
-    features = _split_features(spark, paths).select(F.from_json("value", schema).alias("f")).filter(F.col("f.type") == "Feature")
-    return _features_to_rows(features, properties, srid)
+        text = spark.read.text(paths).select(F.ltrim(F.ltrim("value"), F.lit("\x1e,")).alias("value"))
+        lines = text.filter(F.col("value").startswith("{") & ~F.col("value").startswith(_COLLECTION_HEAD))
+        return _features_to_rows(lines, properties, srid)
+    return _features_to_rows(_split_features(spark, paths), properties, srid)
