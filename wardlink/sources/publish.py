@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from its root, as a catalog needs it: there a relative path begins elsewhere."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when `path` holds a finished Spark output (its `_SUCCESS` marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

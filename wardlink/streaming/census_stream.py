@@ -17,11 +17,13 @@ Layout under `store_dir`:
   raw/sheet_bucket=K/epoch=E/   appended raw rows
   rows/epoch=E/                 published rows of the sheets touched at epoch E
   versions/epoch=E/             the sheets (source_file, sheet) touched at epoch E
+  boundaries_N/                 ward boundaries in N buckets by name (ward population only)
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -34,9 +36,10 @@ from wardlink.operators.linkage import WARD_TIERS, density, link_first_non_null
 from wardlink.operators.reports import REPORT_KEY, SHEET_KEY
 from wardlink.plans import census as C
 from wardlink.plans import releases as R
-from wardlink.sources.publish import exists
+from wardlink.sources.publish import exists, full_path, is_complete
 
 DEFAULT_BUCKETS = 64
+BOUNDARY_BUCKETS = 64
 DEFAULT_STATE_PARTS = 32
 
 CENSUS_POPULATION_SCHEMA = T.StructType(
@@ -161,6 +164,25 @@ def ward_population_rows(measured_wards: DataFrame) -> Callable[[DataFrame], Dat
     return derive
 
 
+def bucketed(rows: DataFrame, path: str, key: Sequence[str], n_buckets: int) -> DataFrame:
+    """`rows`, written to `path` once in buckets of `key` and read back: joins on `key` do not shuffle them again.
+
+    Only a table tells Spark of its buckets, so one is named for the moment of reading;
+    dropping it leaves the files.
+    """
+    spark = rows.sparkSession
+    table, place = f"bucketed_{uuid.uuid4().hex}", full_path(spark, path)
+    if is_complete(spark, path):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        quoted = place.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({', '.join(key)}) INTO {n_buckets} BUCKETS LOCATION '{quoted}'")
+    else:
+        rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).sortBy(*key).option("path", place).saveAsTable(table)
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return found
+
+
 def start_ward_population_stream(
     spark: SparkSession, landing_dir: str, store_dir: str, measured_wards: DataFrame, **kwargs
 ) -> StreamingQuery:
@@ -168,12 +190,11 @@ def start_ward_population_stream(
 
     `measured_wards` (ward boundaries with area, no geometry) is read once:
     it is written under the store and read back, so micro-batches join a
-    fixed table instead of recomputing the boundaries.
+    fixed table instead of recomputing the boundaries. It lies in buckets by
+    the names that rows are linked by, so only the rows of a micro-batch are
+    shuffled to it.
     """
-    boundary_dir = f"{store_dir}/boundaries"
-    if not exists(spark, f"{boundary_dir}/_SUCCESS"):
-        measured_wards.write.mode("errorifexists").parquet(boundary_dir)
-    fixed = spark.read.parquet(boundary_dir)
+    fixed = bucketed(measured_wards, f"{store_dir}/boundaries_{BOUNDARY_BUCKETS}", WARD_TIERS.join_key, BOUNDARY_BUCKETS)
     return start_stream(spark, landing_dir, store_dir, ward_population_rows(fixed), **kwargs)
 
 
